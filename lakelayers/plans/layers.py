@@ -123,10 +123,12 @@ def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None
         "record",
         F.col(PROBLEM).alias("reason"),
     )
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(
-        f"{root}/quarantine"
-    )
+    quarantined = Observation("quarantine")
+    bad.observe(quarantined, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("ingest_date").parquet(f"{root}/quarantine")
     report = SilverReport(run_date)
+    report.bad_lines = int(quarantined.get.get("n", 0) or 0)
     obs = Observation("silver")
     deduped = typed_records(day).dropDuplicates(list(RECORD_FIELDS))
     watched = deduped.observe(
@@ -137,9 +139,6 @@ def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None
     )
     storage.publish_silver(clean(watched), root)
     report.null_country = int(obs.get.get("null_country", 0) or 0)
-    report.bad_lines = spark.read.parquet(f"{root}/quarantine").where(
-        F.col("ingest_date") == F.lit(run_date).cast("date")
-    ).count()
     report.published = True
     return report
 

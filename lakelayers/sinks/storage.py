@@ -99,6 +99,20 @@ def read_silver(spark: SparkSession, root: str, key: str = "country") -> DataFra
     return df.withColumn(key, F.coalesce(F.col(key), F.lit(""))).select(*RECORD_FIELDS)
 
 
+def slice_silver(spark: SparkSession, root: str, value: str, key: str = "country") -> DataFrame:
+    """The stored rows of one key value, reading only that value's directory.
+
+    The filter is on the raw partition column, so it prunes directories; ''
+    lives in the default partition, which Spark reads back as NULL.
+    """
+    path = f"{root}/silver"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], record_schema())
+    df = spark.read.schema(record_schema()).option("pathGlobFilter", "*.parquet").parquet(path)
+    cond = F.col(key).isNull() if value == "" else F.col(key) == F.lit(value)
+    return df.where(cond).withColumn(key, F.coalesce(F.col(key), F.lit(""))).select(*RECORD_FIELDS)
+
+
 def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
     """Store a whole table as the initial silver table (every key partition written)."""
     publish_silver(table, root, key)
