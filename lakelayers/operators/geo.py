@@ -88,21 +88,19 @@ def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def nearest_neighbours(points: DataFrame, start_km: float = 1.0, growth: int = 4) -> DataFrame:
+def nearest_neighbours(points: DataFrame, start_km: float = 5.0, growth: int = 8) -> DataFrame:
     """Per point: the nearest point with another id (ties: smaller id) and its distance.
 
     Rounds use ever coarser cells. A point is settled in a round once its nearest
     candidate is strictly closer than the cell size, since every point outside
     the 27-cell block is at least one cell size away in straight-line distance.
     Once a cell spans the whole sphere every point with another id is settled.
-    Each round's results are checkpointed, so lineage stays short.
+    With the default sizes there are at most five rounds (5 km to beyond the
+    sphere's diameter), so lineage stays short; each round's small outputs are
+    kept with `persist` (recomputable from that short lineage if an executor
+    is lost).
     """
-    spark = points.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from lakelayers.sinks.storage import work_dir
-
-        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
-    pts = points.checkpoint()
+    pts = points.persist()
     todo = pts
     settled: list[DataFrame] = []
     size = chord(start_km)
@@ -120,13 +118,11 @@ def nearest_neighbours(points: DataFrame, start_km: float = 1.0, growth: int = 4
             F.col("p_longitude").alias("longitude"),
             F.col("m.b_id").alias("neighbor_id"),
             F.col("m.distance_km").alias("distance_km"),
-        ).checkpoint()
+        ).persist()
         settled.append(done)
         if whole:
             break
-        todo = todo.join(done.select("id", "latitude", "longitude"), ["id", "latitude", "longitude"], "left_anti").checkpoint()
-        if todo.isEmpty():
-            break
+        todo = todo.join(done.select("id", "latitude", "longitude"), ["id", "latitude", "longitude"], "left_anti").persist()
         size = min(size * growth, 2.0)
     out = settled[0]
     for d in settled[1:]:

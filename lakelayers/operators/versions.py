@@ -88,7 +88,7 @@ def version_changes(lines: DataFrame) -> DataFrame:
 def validity_intervals(lines: DataFrame) -> DataFrame:
     """Per id, maximal runs of consecutive days with an unchanged version."""
     days = numbered_days(lines)
-    last_day = days.select(F.max("ingest_date")).scalar()
+    last_day = F.lit(days.select(F.max("ingest_date")).first()[0])
     n = with_neighbours(lines)
     starts = ~F.coalesce((F.col("prev_day_no") == F.col("day_no") - 1) & same_version(), F.lit(False))
     w = Window.partitionBy("id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)

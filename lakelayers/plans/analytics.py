@@ -139,7 +139,7 @@ def closure_prediction(spark: SparkSession, base: str, horizon_days: int = 7) ->
         .withColumn("changes", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
     closed_days = feats.where("is_closed").groupBy("id").agg(F.min("day_no").alias("closed_on"))
-    last = days.select(F.max("day_no")).scalar()
+    last = days.count()
     open_v = feats.where(~F.col("is_closed")).join(closed_days, "id", "left")
     label = (
         F.col("closed_on").isNotNull()

@@ -12,8 +12,9 @@ from lakelayers.sources.tables import brewery_pages
 
 
 def _run_day(pages: DataFrame, run_date: str | dt.date | None) -> DataFrame:
-    day = pages.select(F.max("run_date")).scalar() if run_date is None else F.lit(run_date).cast("date")
-    return pages.where(F.col("run_date") == day)
+    if run_date is None:
+        run_date = pages.select(F.max("run_date")).first()[0]
+    return pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
 
 
 def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:

@@ -367,7 +367,7 @@ def stale_countries(spark: SparkSession, base: str) -> DataFrame:
     """Per country of the replayed table: when it was last refreshed, whether it is stale, its rows."""
     lines = snapshot_lines(spark, base)
     final, latest = replay_final_table(lines, silver_breweries(spark, base).select(*RECORD_FIELDS))
-    last_day = lines.select(F.max("ingest_date")).scalar()
+    last_day = F.lit(lines.select(F.max("ingest_date")).first()[0])
     rows = count_by(final, ["country"], "rows")
     out = rows.join(latest, "country", "left")
     stale = F.col("last_refreshed").isNull() | (F.col("last_refreshed") < last_day)

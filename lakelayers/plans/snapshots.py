@@ -20,18 +20,15 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_lines(spark, base)
 
 
-def latest_day(lines: DataFrame) -> Column:
-    """The latest ingest_date, as a lazy scalar subquery."""
-    return lines.select(F.max("ingest_date")).scalar()
-
-
-def day_before(lines: DataFrame, day: Column) -> Column:
-    """The latest ingest_date before `day`, as a lazy scalar subquery."""
-    return lines.where(F.col("ingest_date") < day).select(F.max("ingest_date")).scalar()
-
-
 def _day(lines: DataFrame, run_date: str | dt.date | None) -> Column:
-    return latest_day(lines) if run_date is None else F.lit(run_date).cast("date")
+    """The given day, or the latest one resolved by a small aggregate over the date column.
+
+    Resolving it up front turns it into a literal, which reaches the Parquet scan
+    as a pushed filter.
+    """
+    if run_date is None:
+        run_date = lines.select(F.max("ingest_date")).first()[0]
+    return F.lit(run_date).cast("date")
 
 
 def day_lines(lines: DataFrame, run_date: str | dt.date | None) -> DataFrame:
