@@ -83,3 +83,16 @@ def share_within(counts: DataFrame, group: Sequence[str], count_col: str, alias:
     """Each row's count as a fraction of its group's total."""
     total = F.sum(count_col).over(Window.partitionBy(*group))
     return counts.withColumn(alias, F.col(count_col) / total)
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a key (NULL included), left distributed."""
+    return df.select(key).distinct()
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Append frames aligned by column name, keeping duplicates; missing columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
