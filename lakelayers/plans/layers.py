@@ -17,7 +17,7 @@ import datetime as dt
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.records import record_to_json
@@ -109,37 +109,35 @@ def resume_bronze(pages: DataFrame, root: str, run_date, feeds_per_batch: int =
 def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None = None) -> SilverReport:
     """Clean one day's stored raw lines and publish the countries they carry.
 
-    Bad lines go to the quarantine table; the count of rows dropped for a NULL
-    country is observed on the same pass as the write.
+    Bad lines go to the quarantine table. The report counts them and the rows
+    dropped for a NULL country.
     """
     if lines is None:
         lines = storage.read_snapshot(spark, root, run_date)
     day = lines.where(F.col("ingest_date") == F.lit(run_date).cast("date"))
     if day.isEmpty():
         raise FileNotFoundError(f"no raw snapshot lines for {run_date}")
-    c = classify_lines(day)
+    # The day is parsed once and reused by the quarantine, the publish and the report.
+    c = classify_lines(day).persist()
     bad = c.where(F.col(PROBLEM).isNotNull()).select(
         *[x for x in ("line_id", "ingest_date", "feed", "page", "pos", "landed_at") if x in day.columns],
         "record",
         F.col(PROBLEM).alias("reason"),
     )
-    quarantined = Observation("quarantine")
-    bad.observe(quarantined, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("ingest_date").parquet(f"{root}/quarantine")
-    report = SilverReport(run_date)
-    report.bad_lines = int(quarantined.get.get("n", 0) or 0)
-    obs = Observation("silver")
-    deduped = typed_records(day).dropDuplicates(list(RECORD_FIELDS))
-    watched = deduped.observe(
-        obs,
-        F.count_if(F.col("country").isNull() & F.col("name").isNotNull() & F.col("brewery_type").isNotNull()).alias(
-            "null_country"
-        ),
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(
+        f"{root}/quarantine"
     )
-    storage.publish_silver(clean(watched), root)
-    report.null_country = int(obs.get.get("null_country", 0) or 0)
+    typed = c.where(F.col(PROBLEM).isNull()).select(*[F.col(f"_parsed.{f}").alias(f) for f in RECORD_FIELDS])
+    deduped = typed.dropDuplicates(list(RECORD_FIELDS))
+    storage.publish_silver(clean(typed), root)
+    # Counts for the run report: one small aggregate over the day's lines.
+    report = SilverReport(run_date)
+    counts = c.agg(F.count_if(F.col(PROBLEM).isNotNull()).alias("bad")).first()
+    null_country = F.col("country").isNull() & F.col("name").isNotNull() & F.col("brewery_type").isNotNull()
+    report.bad_lines = int(counts["bad"] or 0)
+    report.null_country = int(deduped.agg(F.count_if(null_country).alias("n")).first()["n"] or 0)
     report.published = True
+    c.unpersist()
     return report
 
 
