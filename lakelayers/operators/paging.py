@@ -61,9 +61,12 @@ def first_missing_page(chosen: DataFrame) -> DataFrame:
     return holes.groupBy(*FETCH_KEYS).agg(F.min("page").alias("first_missing"))
 
 
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """Per fetch: ok, end_page, bad_page, reason, records and retried_pages."""
-    chosen = choose_responses(classify_responses(pages))
+def fetch_outcomes(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Per fetch: ok, end_page, bad_page, reason, records and retried_pages.
+
+    `chosen` (from `choose_responses`) can be passed in when it is already at hand.
+    """
+    chosen = choose_responses(classify_responses(pages)) if chosen is None else chosen
     stops = chosen.where(F.col("kind") != DATA).groupBy(*FETCH_KEYS).agg(
         F.min(F.struct("page", "kind")).alias("s")
     )
@@ -101,9 +104,13 @@ def data_pages(pages: DataFrame) -> DataFrame:
 
 
 def landed_pages(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """The chosen responses of successful fetches that carry records: feed, run_date, page, response_id."""
-    chosen = choose_responses(classify_responses(pages))
-    outcomes = fetch_outcomes(pages) if outcomes is None else outcomes
+    """The chosen responses of successful fetches that carry records: feed, run_date, page, response_id.
+
+    The per-page choice (one small row per page) is computed once and kept for
+    both the outcome walk and the selection, so bodies are parsed once.
+    """
+    chosen = choose_responses(classify_responses(pages)).persist()
+    outcomes = fetch_outcomes(pages, chosen) if outcomes is None else outcomes
     good = outcomes.where("ok").select(*FETCH_KEYS, "end_page")
     return (
         chosen.join(good, list(FETCH_KEYS))

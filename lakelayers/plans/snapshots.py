@@ -362,17 +362,22 @@ def approx_distinct_phones_by_day(spark: SparkSession, base: str, rsd: float = 0
 def heavy_hitter_cities(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
     """Cities holding at least `threshold` of all parsed records, with their share.
 
-    The counts are exact: a partial aggregate per triple, and the total as a
-    scalar subquery rather than a window over every group.
+    The counts are exact: a partial aggregate per triple, and the total summed
+    from those counts (one row, broadcast) rather than a window over every group.
     """
     c = classify_lines(_lines(spark, base)).where(F.col(PROBLEM).isNull())
     per_line = c.select(
         "line_id", *[F.col(f"_parsed.{k}").alias(k) for k in ("country", "state", "city")]
     ).dropDuplicates(["line_id"])
-    total = per_line.select(F.count(F.lit(1))).scalar()
     counts = count_by(per_line, ["country", "state", "city"], "n")
-    share = F.col("n") / total
-    return counts.where(share >= threshold).select("country", "state", "city", share.alias("share"))
+    total = counts.agg(F.sum("n").alias("total"))
+    # One row, joined by broadcast: the total reuses the counts' shuffle instead of rescanning.
+    share = F.col("n") / F.col("total")
+    return (
+        counts.join(F.broadcast(total), how="inner", on=F.lit(True))
+        .where(share >= threshold)
+        .select("country", "state", "city", share.alias("share"))
+    )
 
 
 HEAVY_HITTER_CITIES_SQL = f"""
