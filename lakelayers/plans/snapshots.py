@@ -187,12 +187,23 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def type_drift_report(spark: SparkSession, base: str) -> DataFrame:
-    """Schema fields that arrive as JSON numbers, booleans, arrays or objects, with record counts."""
+    """Schema fields that arrive as JSON numbers, booleans, arrays or objects, with record counts.
+
+    Only lines whose text could hold such a value (a schema key followed by a
+    value that starts like a number, boolean, array or object, or any \\u
+    escape that could spell a key) are parsed into variants; the others cannot
+    contribute, so the prefilter never changes the counts.
+    """
+    keys = "|".join(RECORD_FIELDS)
+    maybe = F.col("record").rlike(f'"(?:{keys})"[ \\t\\r\\n]*:[ \\t\\r\\n]*[-0-9tf\\[{{]') | F.col(
+        "record"
+    ).contains("\\u")
     v = F.try_parse_json("record")
     kinds = F.array(
         *[F.struct(F.lit(f).alias("field"), json_kind(F.try_variant_get(v, f"$.{f}", "variant")).alias("json_kind")) for f in RECORD_FIELDS]
     )
-    per_line = _good_once(_lines(spark, base), {"kinds": kinds})
+    lines = _lines(spark, base)
+    per_line = _good_once(lines.where(maybe), {"kinds": kinds})
     k = per_line.select(F.explode("kinds").alias("k")).where(F.col("k.json_kind").isin("number", "boolean", "array", "object"))
     return k.groupBy("k.field", "k.json_kind").agg(F.count(F.lit(1)).alias("records"))
 

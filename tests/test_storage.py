@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import warnings
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,28 @@ def test_clean_keeps_rows_equal_only_after_normalising(spark):
     a = rows.limit(1).withColumn("phone", F.lit("(555) 1"))
     b = rows.limit(1).withColumn("phone", F.lit("555-1"))
     assert clean(a.unionByName(b)).count() == 2
+
+
+def test_end_to_end_twice_equals_once(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.1"
+    pages = brewery_pages(spark, base)
+    day = pages.select(F.max("run_date")).first()[0]
+
+    def run(root):
+        storage.load_silver(silver_breweries(spark, base), root)
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            layers.run_bronze(pages, root, day)
+        layers.run_silver(spark, root, day, storage.read_snapshot(spark, root, day))
+        layers.run_gold(spark, root)
+
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    run(once)
+    run(twice)
+    layers.run_bronze(pages, twice, day)
+    layers.run_silver(spark, twice, day, storage.read_snapshot(spark, twice, day))
+    layers.run_gold(spark, twice)
+    assert _multiset(storage.read_silver(spark, once)) == _multiset(storage.read_silver(spark, twice))
+    gold = lambda root: Counter(map(tuple, storage.read_gold(spark, root).collect()))
+    assert gold(once) == gold(twice)
+    assert storage.read_snapshot(spark, once).count() == storage.read_snapshot(spark, twice).count()
