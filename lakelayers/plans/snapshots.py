@@ -399,3 +399,26 @@ SELECT country, state, city, count(*) / (SELECT count(*) FROM p) AS share
 FROM p GROUP BY ALL HAVING count(*) / (SELECT count(*) FROM p) >= 0.01
 """
 
+
+
+def type_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw brewery-type spellings per case-folded key, with records and distinct ids.
+
+    Silver keeps types exactly as they arrive ('micro', 'Micro', 'MICRO'); this
+    shows how many records each spelling carries, the evidence a type
+    normalisation rule would need. Each line_id counts once.
+    """
+    recs = typed_records(_lines(spark, base).dropDuplicates(["line_id"]), ["line_id"])
+    typed = recs.where(F.col("brewery_type").isNotNull())
+    key = F.lower(F.btrim("brewery_type", F.lit(" ")))
+    return typed.groupBy(key.alias("type_key"), "brewery_type").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("ids")
+    )
+
+
+TYPE_SPELLINGS_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+r AS (SELECT DISTINCT line_id, record->>'$.brewery_type' AS brewery_type, record->>'$.id' AS id FROM good_lines)
+SELECT lower(trim(brewery_type, ' ')) AS type_key, brewery_type, count(*) AS records, count(DISTINCT id) AS ids
+FROM r WHERE brewery_type IS NOT NULL GROUP BY 1, 2
+"""

@@ -145,7 +145,10 @@ def test_near_duplicate_names_match_brute_force(spark):
 
 def test_type_model_matches_formula(spark, data_dir, silver_rows):
     train = [r for r in silver_rows if r.brewery_type in BREWERY_TYPES]
-    tok = lambda s: re.findall(r"[^\W_]+", s.lower())
+
+    def tok(s):
+        return re.findall(r"[^\W_]+", s.lower())
+
     n_t = Counter(r.brewery_type for r in train)
     c_tw = Counter((w, r.brewery_type) for r in train for w in tok(r.name))
     c_t = Counter(r.brewery_type for r in train for _ in tok(r.name))

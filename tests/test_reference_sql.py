@@ -38,6 +38,7 @@ CASES = [
     (snapshots.duplicate_id_report, snapshots.DUPLICATE_ID_REPORT_SQL),
     (snapshots.gold_delta, snapshots.GOLD_DELTA_SQL),
     (snapshots.heavy_hitter_cities, snapshots.HEAVY_HITTER_CITIES_SQL),
+    (snapshots.type_spellings, snapshots.TYPE_SPELLINGS_SQL),
     (versions.current_directory, versions.CURRENT_DIRECTORY_SQL),
     (versions.snapshot_diff, versions.SNAPSHOT_DIFF_SQL),
     (versions.brewery_history, versions.BREWERY_HISTORY_SQL),

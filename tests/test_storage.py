@@ -176,6 +176,9 @@ def test_end_to_end_twice_equals_once(spark, data_dir, tmp_path):
     layers.run_silver(spark, twice, day, storage.read_snapshot(spark, twice, day))
     layers.run_gold(spark, twice)
     assert _multiset(storage.read_silver(spark, once)) == _multiset(storage.read_silver(spark, twice))
-    gold = lambda root: Counter(map(tuple, storage.read_gold(spark, root).collect()))
+
+    def gold(root):
+        return Counter(map(tuple, storage.read_gold(spark, root).collect()))
+
     assert gold(once) == gold(twice)
     assert storage.read_snapshot(spark, once).count() == storage.read_snapshot(spark, twice).count()
