@@ -42,9 +42,10 @@ def url_host(c: Column | str) -> Column:
     NULL when the value has no '://'.
     """
     col = _col(c)
-    rest = F.substring_index(col, "://", -1)
+    at = F.instr(col, "://")
+    rest = col.substr(at + 3, F.lit(1 << 30))
     host = F.regexp_extract(rest, r"^([^/?#:]*)", 1)
-    return F.when(F.instr(col, "://") > 0, F.lower(host))
+    return F.when(at > 0, F.lower(host))
 
 
 def json_number_text(c: Column | str) -> Column:
