@@ -14,14 +14,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer splits than cores.
+
+    JSON parsing dominates the raw tables, and a file written as a single row
+    group is a single split, so one task would parse everything. Large inputs
+    already have far more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def brewery_pages(spark: SparkSession, base: str) -> DataFrame:
     """Recorded responses of the paged directory API."""
-    return read_table(spark, base, "brewery_pages")
+    return spread(read_table(spark, base, "brewery_pages"))
 
 
 def snapshot_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw JSON lines landed by the daily runs."""
-    return read_table(spark, base, "snapshot_lines")
+    return spread(read_table(spark, base, "snapshot_lines"))
 
 
 def silver_breweries(spark: SparkSession, base: str) -> DataFrame:
