@@ -135,3 +135,22 @@ def land_records(pages: DataFrame, which: DataFrame | None = None) -> DataFrame:
     return recs.select(
         "feed", "run_date", F.col("page").cast("int"), (F.col("pos") + 1).cast("int").alias("pos"), "record"
     )
+
+
+def page_ranges(data_pages: DataFrame, pages_per_range: int = 8) -> DataFrame:
+    """Landing plan: per successful fetch, consecutive page ranges of at most `pages_per_range`.
+
+    Input is `data_pages` output (feed, run_date, data_pages); each range becomes
+    one unit of fetch work, so a long feed spreads over many tasks.
+    """
+    n = F.col("data_pages")
+    starts = F.sequence(F.lit(1), n, F.lit(pages_per_range))
+    return (
+        data_pages.where(n > 0)
+        .select(*FETCH_KEYS, n.alias("n"), F.explode(starts).alias("first_page"))
+        .select(
+            *FETCH_KEYS,
+            F.col("first_page").cast("int"),
+            F.least(F.col("first_page") + pages_per_range - 1, F.col("n")).cast("int").alias("last_page"),
+        )
+    )

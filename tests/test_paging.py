@@ -95,3 +95,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, paging.land_records(pages).collect()))
     b = sorted(map(tuple, paging.land_records(pages.repartition(7)).collect()))
     assert a == b and len(a) == 48
+
+
+def test_page_ranges_cover_the_data_pages(spark):
+    counts = spark.createDataFrame(
+        [("a", DAY, 17), ("b", DAY, 0), ("c", DAY, None), ("d", DAY, 8)], "feed STRING, run_date DATE, data_pages INT"
+    )
+    ranges = {(r.feed, r.first_page, r.last_page) for r in paging.page_ranges(counts, 8).collect()}
+    assert ranges == {("a", 1, 8), ("a", 9, 16), ("a", 17, 17), ("d", 1, 8)}
