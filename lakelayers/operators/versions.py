@@ -50,6 +50,20 @@ def with_neighbours(lines: DataFrame) -> DataFrame:
     )
 
 
+def version_candidates(lines: DataFrame) -> DataFrame:
+    """Per id over the given lines: best version struct `v`, its order key `k` and seen span.
+
+    The input of `storage.upsert_current`.
+    """
+    cands = candidates(lines, ["line_id", "ingest_date"])
+    return cands.groupBy("id").agg(
+        F.max_by(F.struct(*VERSION_FIELDS), F.struct("ingest_date", "line_id")).alias("v"),
+        F.max(F.struct("ingest_date", "line_id")).alias("k"),
+        F.min("ingest_date").alias("first_seen"),
+        F.max("ingest_date").alias("last_seen"),
+    )
+
+
 def current_versions(lines: DataFrame) -> DataFrame:
     """Per id: the version of its latest day, with the first and last day it had one."""
     cands = candidates(lines, ["line_id", "ingest_date"])

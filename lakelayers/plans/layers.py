@@ -8,6 +8,7 @@ rerun of any stage starts from what the previous stage committed:
   interrupted landing restarts where it stopped.
 - `run_silver` quarantines bad lines, cleans one day and publishes its countries.
 - `replay_history` publishes every day in date order, restartable.
+- `run_current` upserts one day's versions into the id-keyed current table.
 - `run_gold` recounts the stored silver table into a new gold version.
 """
 
@@ -141,6 +142,14 @@ def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None
     return report
 
 
+def run_current(lines: DataFrame, root: str, run_date) -> None:
+    """Upsert one day's versions into the id-keyed current table (reapplying a day changes nothing)."""
+    from lakelayers.operators.versions import version_candidates
+
+    day = lines.where(F.col("ingest_date") == F.lit(run_date).cast("date"))
+    storage.upsert_current(version_candidates(day), root)
+
+
 def run_gold(spark: SparkSession, root: str) -> str:
     """Recount the stored silver table into a new gold version (empty silver gives empty gold)."""
     silver = storage.read_silver(spark, root)
@@ -390,6 +399,7 @@ __all__ = [
     "replay_history",
     "resume_bronze",
     "run_bronze",
+    "run_current",
     "run_gold",
     "run_silver",
     "silver_publish",

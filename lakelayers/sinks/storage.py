@@ -143,3 +143,53 @@ def read_gold(spark: SparkSession, root: str) -> DataFrame:
     if not done:
         return spark.createDataFrame([], gold_schema())
     return spark.read.schema(gold_schema()).parquet(done[-1])
+
+
+# --- current directory (upsert by id) ------------------------------------------
+
+
+def _merge_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket", "id").agg(
+        F.max_by("v", "k").alias("v"),
+        F.max("k").alias("k"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def upsert_current(versions: DataFrame, root: str, buckets: int = 64) -> None:
+    """Merge per-id versions into the current table, rewriting only the buckets they touch.
+
+    `versions` holds id, v (the version struct), k (struct of ingest_date and
+    line_id ordering versions), first_seen and last_seen. The table is split
+    into `buckets` by a hash of id; touched buckets are read, merged (the
+    version with the largest k wins, the seen-span widens), materialised with a
+    checkpoint, and replaced. Merging is a maximum, so applying the same
+    versions again, or days out of order, gives the same table.
+    """
+    spark = versions.sparkSession
+    path = f"{root}/current"
+    incoming = versions.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    if _exists(spark, path):
+        touched = incoming.select("bucket").distinct()
+        existing = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+        merged = _merge_versions(existing.unionByName(incoming.select(*existing.columns)))
+    else:
+        merged = _merge_versions(incoming)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+    # Materialised first: the buckets being replaced are also being read.
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").options(**_DYNAMIC).partitionBy("bucket").parquet(path)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current table: one row per id with its version and first/last day seen."""
+    from lakelayers.schema import VERSION_FIELDS
+
+    path = f"{root}/current"
+    if not _exists(spark, path):
+        cols = ", ".join(f"{f} STRING" for f in RECORD_FIELDS)
+        return spark.createDataFrame([], f"{cols}, first_seen DATE, last_seen DATE")
+    t = spark.read.parquet(path)
+    return t.select("id", *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS], "first_seen", "last_seen")

@@ -182,3 +182,20 @@ def test_end_to_end_twice_equals_once(spark, data_dir, tmp_path):
 
     assert gold(once) == gold(twice)
     assert storage.read_snapshot(spark, once).count() == storage.read_snapshot(spark, twice).count()
+
+
+def test_current_table_upserts_by_id(spark, data_dir, tmp_path):
+    from lakelayers.operators.versions import current_versions, version_candidates
+
+    lines = snapshot_lines(spark, f"{data_dir}/sf0.01")
+    days = sorted(r[0] for r in lines.select("ingest_date").distinct().collect())
+    root = str(tmp_path)
+    # Days applied out of order, and one day applied twice.
+    for d in days[::-1][:5] + days[5::-1] + days[6:] + [days[3]]:
+        storage.upsert_current(version_candidates(lines.where(F.col("ingest_date") == d)), root, buckets=8)
+    got = storage.read_current(spark, root)
+    assert _multiset_cols(got) == _multiset_cols(current_versions(lines))
+
+
+def _multiset_cols(df):
+    return Counter(map(tuple, df.collect()))
