@@ -73,58 +73,136 @@ def pairs_within_block(probe: DataFrame, build: DataFrame, size: float) -> DataF
     )
 
 
-def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
-    """Per point: distinct other ids with a point within `radius_km` (0 allowed)."""
+def coordinate_pairs(coords: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs of distinct coordinates (itself included) within `radius_km`: p_/b_ latitude and longitude texts."""
     size = chord(radius_km)
-    near = pairs_within_block(points, points, size).where(F.col("distance_km") <= radius_km)
-    counts = near.groupBy("p_id", "p_latitude", "p_longitude").agg(F.count_distinct("b_id").alias("neighbors"))
-    counts = counts.select(
-        F.col("p_id").alias("id"), F.col("p_latitude").alias("latitude"), F.col("p_longitude").alias("longitude"), "neighbors"
+    p = coords.select(
+        F.col("latitude").alias("p_latitude"), F.col("longitude").alias("p_longitude"),
+        F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), F.explode(_probe_cells(size)).alias("cell"),
+    ).select("*", "cell.cx", "cell.cy", "cell.cz")
+    b = coords.select(F.col("latitude").alias("b_latitude"), F.col("longitude").alias("b_longitude"), "lat", "lon", *_cell(size))
+    d = great_circle_km(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon"))
+    return p.join(b, ["cx", "cy", "cz"]).where(d <= radius_km).select("p_latitude", "p_longitude", "b_latitude", "b_longitude")
+
+
+def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
+    """Per point: distinct other ids with a point within `radius_km` (0 allowed).
+
+    Points collapse to distinct coordinates first, so ids sharing one spot
+    (a geocoded centroid, say) are counted, not paired. An id seen at a single
+    coordinate adds to that coordinate's count, and those counts are summed
+    over the coordinates in reach; only ids spread over several coordinates
+    need a distinct count. The point's own id is in reach at distance 0, hence
+    the minus one.
+    """
+    coords = points.select("latitude", "longitude", "lat", "lon", "x", "y", "z").distinct()
+    spots = points.groupBy("id").agg(F.count(F.lit(1)).alias("spots"))
+    placed = points.select("id", "latitude", "longitude").join(spots, "id")
+    single = (
+        placed.where(F.col("spots") == 1)
+        .groupBy("latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("singles"))
+        .select(F.col("latitude").alias("b_latitude"), F.col("longitude").alias("b_longitude"), "singles")
+    )
+    multi = placed.where(F.col("spots") > 1).select(
+        "id", F.col("latitude").alias("b_latitude"), F.col("longitude").alias("b_longitude")
+    )
+    pairs = coordinate_pairs(coords, radius_km)
+    keys = ["p_latitude", "p_longitude"]
+    from_single = pairs.join(single, ["b_latitude", "b_longitude"]).groupBy(*keys).agg(F.sum("singles").alias("s"))
+    from_multi = pairs.join(multi, ["b_latitude", "b_longitude"]).groupBy(*keys).agg(F.count_distinct("id").alias("m"))
+    reach = from_single.join(from_multi, keys, "full").select(
+        F.col("p_latitude").alias("latitude"),
+        F.col("p_longitude").alias("longitude"),
+        (F.coalesce("s", F.lit(0)) + F.coalesce("m", F.lit(0))).alias("n"),
     )
-    return (
-        points.select("id", "latitude", "longitude")
-        .join(counts, ["id", "latitude", "longitude"], "left")
-        .select("id", "latitude", "longitude", F.coalesce("neighbors", F.lit(0)).cast("bigint").alias("neighbors"))
+    return points.select("id", "latitude", "longitude").join(reach, ["latitude", "longitude"]).select(
+        "id", "latitude", "longitude", (F.col("n") - 1).cast("bigint").alias("neighbors")
     )
 
 
+def _two_smallest_ids(points: DataFrame) -> DataFrame:
+    """Per coordinate: its two smallest ids (id2 NULL when it has one), via two partial aggregates."""
+    keys = ["latitude", "longitude"]
+    first = points.groupBy(*keys).agg(F.min("id").alias("id1"))
+    second = (
+        points.join(first, keys)
+        .where(F.col("id") > F.col("id1"))
+        .groupBy(*keys)
+        .agg(F.min("id").alias("id2"))
+    )
+    coords = points.select(*keys, "lat", "lon", "x", "y", "z").distinct()
+    return coords.join(first, keys).join(second, keys, "left")
+
+
 def nearest_neighbours(points: DataFrame, start_km: float = 5.0, growth: int = 8) -> DataFrame:
     """Per point: the nearest point with another id (ties: smaller id) and its distance.
 
-    Rounds use ever coarser cells. A point is settled in a round once its nearest
+    Points collapse to distinct coordinates carrying their two smallest ids, so
+    ids stacked on one spot are never paired with each other. For every
+    coordinate the best and the second-best candidate (with different ids) are
+    found; a point takes the best unless that is its own id.
+
+    Rounds use ever coarser cells. A coordinate is settled once its second-best
     candidate is strictly closer than the cell size, since every point outside
     the 27-cell block is at least one cell size away in straight-line distance.
-    Once a cell spans the whole sphere every point with another id is settled.
-    With the default sizes there are at most five rounds (5 km to beyond the
-    sphere's diameter), so lineage stays short; each round's small outputs are
-    kept with `persist` (recomputable from that short lineage if an executor
-    is lost).
+    Once a cell spans the whole sphere every coordinate is settled. With the
+    default sizes there are at most five rounds (5 km to beyond the sphere's
+    diameter); each round's candidates, settled coordinates and remaining work
+    are checkpointed, which cuts the lineage between rounds.
     """
-    pts = points.persist()
-    todo = pts
+    spark = points.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from lakelayers.sinks.storage import work_dir
+
+        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+    coords = _two_smallest_ids(points).checkpoint()
+    keys = ["p_latitude", "p_longitude"]
+    todo = coords
     settled: list[DataFrame] = []
     size = chord(start_km)
     while True:
         whole = size >= 2.0
-        cand = pairs_within_block(todo, pts, size)
-        best = cand.groupBy("p_id", "p_latitude", "p_longitude").agg(
-            F.min(F.struct("distance_km", "b_id")).alias("m")
+        p = todo.select(
+            F.col("latitude").alias("p_latitude"), F.col("longitude").alias("p_longitude"),
+            F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), F.explode(_probe_cells(size)).alias("cell"),
+        ).select("*", "cell.cx", "cell.cy", "cell.cz")
+        b = coords.select("lat", "lon", F.array("id1", "id2").alias("ids"), *_cell(size))
+        d = great_circle_km(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon"))
+        cand = p.join(b, ["cx", "cy", "cz"]).select(*keys, d.alias("d"), F.explode("ids").alias("cid"))
+        cand = cand.where(F.col("cid").isNotNull()).groupBy(*keys, "cid").agg(F.min("d").alias("d")).checkpoint()
+        best1 = cand.groupBy(*keys).agg(F.min(F.struct("d", "cid")).alias("b1"))
+        best2 = (
+            cand.join(best1, keys)
+            .where(F.col("cid") != F.col("b1.cid"))
+            .groupBy(*keys)
+            .agg(F.min(F.struct("d", "cid")).alias("b2"))
         )
-        straight = 2.0 * F.sin(F.col("m.distance_km") / F.lit(2.0 * EARTH_RADIUS_KM))
-        done = best if whole else best.where(straight < F.lit(size))
-        done = done.select(
-            F.col("p_id").alias("id"),
-            F.col("p_latitude").alias("latitude"),
-            F.col("p_longitude").alias("longitude"),
-            F.col("m.b_id").alias("neighbor_id"),
-            F.col("m.distance_km").alias("distance_km"),
-        ).persist()
+        both = best1.join(best2, keys, "left")
+        straight = 2.0 * F.sin(F.col("b2.d") / F.lit(2.0 * EARTH_RADIUS_KM))
+        done = (both if whole else both.where(F.col("b2").isNotNull() & (straight < F.lit(size)))).checkpoint()
         settled.append(done)
         if whole:
             break
-        todo = todo.join(done.select("id", "latitude", "longitude"), ["id", "latitude", "longitude"], "left_anti").persist()
+        todo = todo.join(
+            done.select(F.col("p_latitude").alias("latitude"), F.col("p_longitude").alias("longitude")),
+            ["latitude", "longitude"],
+            "left_anti",
+        ).checkpoint()
+        if todo.isEmpty():
+            break
         size = min(size * growth, 2.0)
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out
+    best = settled[0]
+    for extra in settled[1:]:
+        best = best.unionByName(extra)
+    own = F.col("b1.cid") == F.col("id")
+    out = points.select("id", "latitude", "longitude").join(
+        best.select(F.col("p_latitude").alias("latitude"), F.col("p_longitude").alias("longitude"), "b1", "b2"),
+        ["latitude", "longitude"],
+    )
+    out = out.select(
+        "id", "latitude", "longitude",
+        F.when(own, F.col("b2.cid")).otherwise(F.col("b1.cid")).alias("neighbor_id"),
+        F.when(own, F.col("b2.d")).otherwise(F.col("b1.d")).alias("distance_km"),
+    )
+    return out.where(F.col("neighbor_id").isNotNull())
