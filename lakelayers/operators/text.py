@@ -25,29 +25,37 @@ def trigram_set(c: Column) -> Column:
 def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float = 0.8) -> DataFrame:
     """Pairs (id_a < id_b) within the same block whose gram sets have Jaccard >= threshold.
 
-    `items` holds id, the block columns and `grams` (a set). Exact: two sets with
-    Jaccard >= t share a gram among the first |s| - ceil(t*|s|) + 1 grams of each,
-    when grams are ordered the same way everywhere (rarest first), so only those
-    prefix grams are joined. Similarity is computed exactly on the candidates.
+    `items` holds id, the block columns and `grams` (a set). The similarity join
+    runs over distinct gram sets, not ids, so a chain name held by many ids is
+    compared once. It is exact: two sets with Jaccard >= t share a gram among the
+    first |s| - ceil(t*|s|) + 1 grams of each, when grams are ordered the same
+    way everywhere (rarest first), so only those prefix grams are joined, and
+    similarity is computed exactly on the candidates. Matching sets are then
+    expanded to their ids; with several names per id the highest similarity wins.
     """
     block = list(block)
-    sets = items.where(F.size("grams") > 0)
-    grams = sets.select(*block, F.explode("grams").alias("g"))
-    freq = grams.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-    ranked = sets.select("id", *block, "grams", F.posexplode("grams").alias("_p", "g")).join(freq, "g")
-    w = Window.partitionBy("id", *block, "grams").orderBy("df", "g")
+    sets = items.where(F.size("grams") > 0).select(*block, "grams").distinct()
+    sets = sets.withColumn("sid", F.xxhash64(*block, F.col("grams")))
+    freq = sets.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("df"))
+    ranked = sets.select("sid", *block, "grams", F.explode("grams").alias("g")).join(freq, "g")
+    w = Window.partitionBy("sid", *block, "grams").orderBy("df", "g")
     ranked = ranked.withColumn("r", F.row_number().over(w))
     size = F.size("grams")
     prefix = size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)) + 1
-    pre = ranked.where(F.col("r") <= prefix).select("id", *block, "grams", "g")
-    a = pre.select(*[F.col(b) for b in block], "g", F.col("id").alias("id_a"), F.col("grams").alias("ga"))
-    b = pre.select(*[F.col(b) for b in block], "g", F.col("id").alias("id_b"), F.col("grams").alias("gb"))
-    cand = a.join(b, [*block, "g"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b", "ga", "gb").distinct()
-    inter = F.size(F.array_intersect("ga", "gb"))
-    union = F.size(F.array_union("ga", "gb"))
-    sim = inter / union
-    scored = cand.select("id_a", "id_b", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold - 1e-12))
-    return scored.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
+    pre = ranked.where(F.col("r") <= prefix).select("sid", *block, "grams", "g")
+    a = pre.select(*block, "g", F.col("sid").alias("sa"), F.col("grams").alias("ga"))
+    b = pre.select(*block, "g", F.col("sid").alias("sb"), F.col("grams").alias("gb"))
+    cand = a.join(b, [*block, "g"]).where(F.col("sa") <= F.col("sb")).drop("g").distinct()
+    sim = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
+    close = cand.select(*block, "ga", "gb", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold - 1e-12))
+    ids = items.where(F.size("grams") > 0).select("id", *block, "grams").distinct()
+    left = ids.select(F.col("id").alias("x"), *block, F.col("grams").alias("ga"))
+    right = ids.select(F.col("id").alias("y"), *block, F.col("grams").alias("gb"))
+    expanded = close.join(left, [*block, "ga"]).join(right, [*block, "gb"]).where(F.col("x") != F.col("y"))
+    pairs = expanded.select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"
+    )
+    return pairs.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
 
 
 def min_prefix(threshold: float, n: int) -> int:
