@@ -106,63 +106,87 @@ def type_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def closure_prediction(spark: SparkSession, base: str, horizon_days: int = 7) -> DataFrame:
-    """Probability that each open brewery of the latest day turns 'closed' on a later day.
+def closure_training_table(lines: DataFrame, horizon_days: int = 7) -> tuple[DataFrame, int]:
+    """Open versions with history features and a label: the id turns 'closed' within `horizon_days` days.
 
-    Features come from each id's version history up to a day (days seen, days
-    since first seen, version changes, phone/web/coordinates present, type);
-    labels mark open versions whose id is 'closed' within `horizon_days`
-    snapshot days. A logistic regression is fitted on days with a full horizon
-    and applied to the open versions of the latest day.
+    Features per (id, day): days seen, days since first seen, version changes so
+    far, phone/web/coordinates present, and the type. Returns the table and the
+    number of snapshot days.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    lines = snapshot_lines(spark, base)
     days = numbered_days(lines)
     v = day_versions(lines).join(days, "ingest_date")
     w = Window.partitionBy("id").orderBy("day_no")
     sig = F.xxhash64(*[F.col(c) for c in ("name", "phone", "website_url", "address_1", "city", "postal_code")])
-    feats = (
-        v.withColumns(
-            {
-                "seen": F.row_number().over(w).cast("double"),
-                "age": (F.col("day_no") - F.min("day_no").over(w)).cast("double"),
-                "changed": F.coalesce((sig != F.lag(sig).over(w)).cast("double"), F.lit(0.0)),
-                "has_phone": (F.coalesce(F.length("phone"), F.lit(0)) > 0).cast("double"),
-                "has_web": F.col("website_url").isNotNull().cast("double"),
-                "has_coords": F.col("latitude").isNotNull().cast("double"),
-                "is_closed": (F.col("brewery_type") == "closed"),
-            }
-        )
-        .withColumn("changes", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    )
+    feats = v.withColumns(
+        {
+            "seen": F.row_number().over(w).cast("double"),
+            "age": (F.col("day_no") - F.min("day_no").over(w)).cast("double"),
+            "changed": F.coalesce((sig != F.lag(sig).over(w)).cast("double"), F.lit(0.0)),
+            "has_phone": (F.coalesce(F.length("phone"), F.lit(0)) > 0).cast("double"),
+            "has_web": F.col("website_url").isNotNull().cast("double"),
+            "has_coords": F.col("latitude").isNotNull().cast("double"),
+            "is_closed": (F.col("brewery_type") == "closed"),
+        }
+    ).withColumn("changes", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     closed_days = feats.where("is_closed").groupBy("id").agg(F.min("day_no").alias("closed_on"))
-    last = days.count()
     open_v = feats.where(~F.col("is_closed")).join(closed_days, "id", "left")
     label = (
         F.col("closed_on").isNotNull()
         & (F.col("closed_on") > F.col("day_no"))
         & (F.col("closed_on") <= F.col("day_no") + horizon_days)
     ).cast("double")
-    data = open_v.withColumn("label", label)
-    train = data.where(F.col("day_no") <= F.lit(last) - horizon_days)
-    latest = data.where(F.col("day_no") == F.lit(last))
-    stages = [
-        StringIndexer(inputCol="brewery_type", outputCol="type_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["type_ix"], outputCols=["type_vec"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["seen", "age", "changes", "has_phone", "has_web", "has_coords", "type_vec"], outputCol="features"
-        ),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]
-    fitted = Pipeline(stages=stages).fit(train)
-    scored = fitted.transform(latest)
+    return open_v.withColumn("label", label), days.count()
+
+
+def _closure_pipeline():
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="brewery_type", outputCol="type_ix", handleInvalid="keep"),
+            OneHotEncoder(inputCols=["type_ix"], outputCols=["type_vec"], handleInvalid="keep"),
+            VectorAssembler(
+                inputCols=["seen", "age", "changes", "has_phone", "has_web", "has_coords", "type_vec"],
+                outputCol="features",
+            ),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        ]
+    )
+
+
+def closure_prediction(spark: SparkSession, base: str, horizon_days: int = 7) -> DataFrame:
+    """Probability that each open brewery of the latest day turns 'closed' on a later day.
+
+    A logistic regression (MLlib) is fitted on days whose full horizon is known
+    and applied to the open versions of the latest day.
+    """
     from pyspark.ml.functions import vector_to_array
 
+    data, last = closure_training_table(snapshot_lines(spark, base), horizon_days)
+    train = data.where(F.col("day_no") <= F.lit(last - horizon_days))
+    latest = data.where(F.col("day_no") == F.lit(last))
+    fitted = _closure_pipeline().fit(train)
     p = vector_to_array("probability")[1]
-    return scored.select(
+    return fitted.transform(latest).select(
         "id", "name", "country", "state", "brewery_type", F.col("ingest_date").alias("as_of"),
         p.alias("probability"), (p >= 0.5).alias("predicted_closed"),
     )
+
+
+def closure_holdout_auc(spark: SparkSession, base: str, horizon_days: int = 7) -> float | None:
+    """Area under the ROC curve on held-out days: fit on days up to the last labelled
+    horizon, score the next `horizon_days` labelled days. None when the held-out
+    days have a single class."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data, last = closure_training_table(snapshot_lines(spark, base), horizon_days)
+    labelled_until = last - horizon_days
+    cut = labelled_until - horizon_days
+    train = data.where(F.col("day_no") <= F.lit(cut))
+    held = data.where((F.col("day_no") > F.lit(cut)) & (F.col("day_no") <= F.lit(labelled_until)))
+    if train.select("label").distinct().count() < 2 or held.select("label").distinct().count() < 2:
+        return None
+    scored = _closure_pipeline().fit(train).transform(held)
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)

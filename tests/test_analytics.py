@@ -210,3 +210,17 @@ def test_geo_clusters_assign_every_located_point(spark, data_dir, silver_rows):
         d = [np.nan_to_num(_dist((None, r.latitude, r.longitude), (None, *c))) for c in centres.values()]
         assert r.distance_km == pytest.approx(_dist((None, r.latitude, r.longitude), (None, *centres[r.cluster])), abs=1e-6)
         assert r.distance_km <= min(d) + 1e-6
+
+
+def test_closure_prediction_scores_every_open_brewery(spark, data_dir):
+    base = f"{data_dir}/sf0.1"
+    out = analytics.closure_prediction(spark, base).collect()
+    lines = spark.read.parquet(f"{base}/snapshot_lines.parquet")
+    last = lines.select(F.max("ingest_date")).first()[0]
+    from lakelayers.operators.versions import day_versions
+
+    open_ids = day_versions(lines.where(F.col("ingest_date") == last)).where("brewery_type <> 'closed'")
+    assert {r.id for r in out} == {r.id for r in open_ids.collect()}
+    assert all(0.0 <= r.probability <= 1.0 and r.as_of == last for r in out)
+    auc = analytics.closure_holdout_auc(spark, base)
+    assert auc is None or 0.0 <= auc <= 1.0
