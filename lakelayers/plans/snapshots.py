@@ -422,3 +422,29 @@ r AS (SELECT DISTINCT line_id, record->>'$.brewery_type' AS brewery_type, record
 SELECT lower(trim(brewery_type, ' ')) AS type_key, brewery_type, count(*) AS records, count(DISTINCT id) AS ids
 FROM r WHERE brewery_type IS NOT NULL GROUP BY 1, 2
 """
+
+
+_FIELD_LIST_SQL = ", ".join(f"'{f}'" for f in RECORD_FIELDS)
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+once AS (SELECT DISTINCT line_id, ingest_date, list_distinct(json_keys(record)) AS keys FROM good_lines),
+fields AS (SELECT unnest([{_FIELD_LIST_SQL}]) AS field)
+SELECT ingest_date, k AS field, 'unknown' AS kind, count(*) AS records
+FROM (SELECT ingest_date, unnest(keys) AS k FROM once) WHERE k NOT IN ({_FIELD_LIST_SQL}) GROUP BY ALL
+UNION ALL
+SELECT ingest_date, field, 'missing' AS kind, count(*) AS records
+FROM once, fields WHERE NOT list_contains(keys, field) GROUP BY ALL
+"""
+
+TYPE_DRIFT_REPORT_SQL = f"""
+WITH {_GOOD_LINES_SQL},
+once AS (SELECT DISTINCT line_id, record FROM good_lines),
+kinds AS (
+  SELECT field, CASE json_type(record, '$.' || field)
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+      WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+      ELSE NULL END AS json_kind
+  FROM once, (SELECT unnest([{_FIELD_LIST_SQL}]) AS field))
+SELECT field, json_kind, count(*) AS records FROM kinds WHERE json_kind IS NOT NULL GROUP BY ALL
+"""

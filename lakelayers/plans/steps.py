@@ -196,3 +196,19 @@ ORDER_BY_COUNT_SQL = """SELECT country, state, city, brewery_type, count(*) AS b
 FROM silver_breweries GROUP BY ALL
 ORDER BY brewery_count DESC, country NULLS LAST, state NULLS LAST, city NULLS LAST, brewery_type NULLS LAST"""
 REPARTITION_BY_KEY_SQL = f"SELECT {_COLS} FROM silver_breweries"
+
+_LATEST = "(SELECT max(ingest_date) FROM snapshot_lines)"
+_CLEAN_LATEST = f"""
+good_day AS MATERIALIZED (SELECT * FROM snapshot_lines WHERE {_GOOD}),
+raw_day AS (SELECT DISTINCT {_FIELDS} FROM good_day WHERE ingest_date = {_LATEST}),
+kept_day AS (SELECT * REPLACE (regexp_replace(phone, '[^0-9]', '', 'g') AS phone, trim(postal_code, ' ') AS postal_code,
+  CASE WHEN starts_with(website_url, 'http://') OR starts_with(website_url, 'https://') THEN website_url END AS website_url)
+  FROM raw_day WHERE name IS NOT NULL AND brewery_type IS NOT NULL)
+"""
+
+SNAPSHOT_SCAN_SQL = f"SELECT ingest_date, feed, record FROM snapshot_lines WHERE ingest_date = {_LATEST}"
+AGGREGATE_SINK_SQL = COUNT_BY_LOCATION_SQL
+PARTITIONED_SINK_SQL = f"WITH {_CLEAN_LATEST} SELECT {_COLS} FROM kept_day WHERE country IS NOT NULL"
+DISTINCT_COUNTRIES_SQL = f"WITH {_CLEAN_LATEST} SELECT DISTINCT country FROM kept_day"
+UNION_BY_NAME_SQL = f"""WITH {_CLEAN_LATEST}
+SELECT {_COLS} FROM silver_breweries UNION ALL SELECT {_COLS} FROM kept_day WHERE country IS NOT NULL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakelayers.plans import directory, fetching, layers, snapshots, versions
+from lakelayers.plans import directory, fetching, layers, snapshots, steps, versions
 from lakelayers.testing import diff, duckdb_rows
 
 CASES = [
@@ -51,6 +51,28 @@ CASES = [
     (layers.gold_after_publish, layers.GOLD_AFTER_PUBLISH_SQL),
     (layers.silver_replay_history, layers.SILVER_REPLAY_HISTORY_SQL),
     (layers.stale_countries, layers.STALE_COUNTRIES_SQL),
+    (snapshots.schema_drift_report, snapshots.SCHEMA_DRIFT_REPORT_SQL),
+    (snapshots.type_drift_report, snapshots.TYPE_DRIFT_REPORT_SQL),
+    (steps.snapshot_scan, steps.SNAPSHOT_SCAN_SQL),
+    (steps.apply_schema, steps.APPLY_SCHEMA_SQL),
+    (steps.parquet_scan, steps.PARQUET_SCAN_SQL),
+    (steps.partitioned_sink, steps.PARTITIONED_SINK_SQL),
+    (steps.aggregate_sink, steps.AGGREGATE_SINK_SQL),
+    (steps.require_name, steps.REQUIRE_NAME_SQL),
+    (steps.require_type, steps.REQUIRE_TYPE_SQL),
+    (steps.partition_slice, steps.PARTITION_SLICE_SQL),
+    (steps.normalize_columns, steps.NORMALIZE_COLUMNS_SQL),
+    (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
+    (steps.digits_only_phones, steps.DIGITS_ONLY_PHONES_SQL),
+    (steps.trimmed_postal_codes, steps.TRIMMED_POSTAL_CODES_SQL),
+    (steps.http_urls, steps.HTTP_URLS_SQL),
+    (steps.date_partitions, steps.DATE_PARTITIONS_SQL),
+    (steps.dedup_rows, steps.DEDUP_ROWS_SQL),
+    (steps.distinct_countries, steps.DISTINCT_COUNTRIES_SQL),
+    (steps.count_by_location, steps.COUNT_BY_LOCATION_SQL),
+    (steps.order_by_count, steps.ORDER_BY_COUNT_SQL),
+    (steps.union_by_name, steps.UNION_BY_NAME_SQL),
+    (steps.repartition_by_key, steps.REPARTITION_BY_KEY_SQL),
 ]
 
 
