@@ -106,10 +106,10 @@ def data_pages(pages: DataFrame) -> DataFrame:
 def landed_pages(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """The chosen responses of successful fetches that carry records: feed, run_date, page, response_id.
 
-    The per-page choice (one small row per page) is computed once and kept for
-    both the outcome walk and the selection, so bodies are parsed once.
+    The outcome walk and the selection share one per-page choice plan, whose
+    shuffle Spark reuses.
     """
-    chosen = choose_responses(classify_responses(pages)).persist()
+    chosen = choose_responses(classify_responses(pages))
     outcomes = fetch_outcomes(pages, chosen) if outcomes is None else outcomes
     good = outcomes.where("ok").select(*FETCH_KEYS, "end_page")
     return (
