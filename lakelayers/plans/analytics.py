@@ -190,3 +190,21 @@ def closure_holdout_auc(spark: SparkSession, base: str, horizon_days: int = 7) -
         return None
     scored = _closure_pipeline().fit(train).transform(held)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+
+
+BUSINESS_GROUPS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id FROM silver_breweries WHERE id IS NOT NULL),
+keyed AS (
+  SELECT id, 'p:' || phone AS k FROM silver_breweries WHERE id IS NOT NULL AND length(phone) >= 7
+  UNION
+  SELECT id, 'h:' || host AS k FROM (
+    SELECT id, lower(regexp_extract(substr(website_url, strpos(website_url, '://') + 3), '^[^/?#:]*')) AS host
+    FROM silver_breweries WHERE id IS NOT NULL AND strpos(website_url, '://') > 0) WHERE host <> ''),
+edges AS (SELECT DISTINCT a.id AS a, b.id AS b FROM keyed a JOIN keyed b USING (k) WHERE a.id <> b.id),
+reach(node, r) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT reach.node, edges.b FROM reach JOIN edges ON reach.r = edges.a),
+grp AS (SELECT node AS id, min(r) AS group_id FROM reach GROUP BY node)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grp
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakelayers.plans import directory, fetching, layers, snapshots, steps, versions
+from lakelayers.plans import analytics, directory, fetching, layers, snapshots, steps, versions
 from lakelayers.testing import diff, duckdb_rows
 
 CASES = [
@@ -73,6 +73,7 @@ CASES = [
     (steps.order_by_count, steps.ORDER_BY_COUNT_SQL),
     (steps.union_by_name, steps.UNION_BY_NAME_SQL),
     (steps.repartition_by_key, steps.REPARTITION_BY_KEY_SQL),
+    (analytics.business_groups, analytics.BUSINESS_GROUPS_SQL),
 ]
 
 
