@@ -208,3 +208,19 @@ reach(node, r) AS (
 grp AS (SELECT node AS id, min(r) AS group_id FROM reach GROUP BY node)
 SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grp
 """
+
+
+NEAR_DUPLICATE_NAMES_SQL = """
+WITH items AS (
+  SELECT DISTINCT id, country, state, trim(regexp_replace(lower(name), '\\s+', ' ', 'g'), ' ') AS k
+  FROM silver_breweries WHERE id IS NOT NULL AND name IS NOT NULL),
+sets AS (
+  SELECT id, country, state,
+         list_distinct(list_transform(range(1, length(k) - 1), lambda i: substr(k, i, 3))) AS g
+  FROM items WHERE length(k) >= 3),
+pairs AS (
+  SELECT a.id AS id_a, b.id AS id_b,
+         len(list_intersect(a.g, b.g)) / len(list_distinct(list_concat(a.g, b.g))) AS similarity
+  FROM sets a JOIN sets b ON a.country = b.country AND a.state = b.state AND a.id < b.id)
+SELECT id_a, id_b, max(similarity) AS similarity FROM pairs GROUP BY id_a, id_b HAVING max(similarity) >= 0.8
+"""

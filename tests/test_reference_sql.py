@@ -74,6 +74,7 @@ CASES = [
     (steps.union_by_name, steps.UNION_BY_NAME_SQL),
     (steps.repartition_by_key, steps.REPARTITION_BY_KEY_SQL),
     (analytics.business_groups, analytics.BUSINESS_GROUPS_SQL),
+    (analytics.near_duplicate_names, analytics.NEAR_DUPLICATE_NAMES_SQL),
 ]
 
 
