@@ -224,3 +224,33 @@ pairs AS (
   FROM sets a JOIN sets b ON a.country = b.country AND a.state = b.state AND a.id < b.id)
 SELECT id_a, id_b, max(similarity) AS similarity FROM pairs GROUP BY id_a, id_b HAVING max(similarity) >= 0.8
 """
+
+
+_POINTS_SQL = """
+pts AS (
+  SELECT DISTINCT id, latitude, longitude FROM silver_breweries
+  WHERE id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND regexp_full_match(latitude, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(longitude, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    AND abs(CAST(latitude AS DOUBLE)) <= 90 AND abs(CAST(longitude AS DOUBLE)) <= 180),
+p AS (SELECT *, radians(CAST(latitude AS DOUBLE)) AS phi, radians(CAST(longitude AS DOUBLE)) AS lam FROM pts),
+d AS (
+  SELECT a.id, a.latitude, a.longitude, b.id AS nid,
+    2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((b.phi - a.phi) / 2), 2)
+      + cos(a.phi) * cos(b.phi) * pow(sin((b.lam - a.lam) / 2), 2)))) AS dist
+  FROM p a JOIN p b ON a.id <> b.id)
+"""
+
+NEAREST_BREWERY_SQL = f"""
+WITH {_POINTS_SQL}
+SELECT id, latitude, longitude, arg_min(nid, (dist, nid)) AS neighbor_id, min(dist) AS distance_km
+FROM d GROUP BY id, latitude, longitude
+"""
+
+RADIUS_NEIGHBOR_COUNTS_SQL = f"""
+WITH {_POINTS_SQL}
+SELECT pts.id, pts.latitude, pts.longitude,
+  coalesce((SELECT count(DISTINCT nid) FROM d WHERE d.id = pts.id AND d.latitude = pts.latitude
+            AND d.longitude = pts.longitude AND dist <= 25.0), 0) AS neighbors
+FROM pts
+"""

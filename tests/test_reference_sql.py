@@ -75,6 +75,8 @@ CASES = [
     (steps.repartition_by_key, steps.REPARTITION_BY_KEY_SQL),
     (analytics.business_groups, analytics.BUSINESS_GROUPS_SQL),
     (analytics.near_duplicate_names, analytics.NEAR_DUPLICATE_NAMES_SQL),
+    (analytics.nearest_brewery, analytics.NEAREST_BREWERY_SQL),
+    (analytics.radius_neighbor_counts, analytics.RADIUS_NEIGHBOR_COUNTS_SQL),
 ]
 
 
