@@ -135,7 +135,7 @@ def _two_smallest_ids(points: DataFrame) -> DataFrame:
     return coords.join(first, keys).join(second, keys, "left")
 
 
-def nearest_neighbours(points: DataFrame, start_km: float = 5.0, growth: int = 8) -> DataFrame:
+def nearest_neighbours(points: DataFrame, start_km: float = 5.0, growth: int = 16) -> DataFrame:
     """Per point: the nearest point with another id (ties: smaller id) and its distance.
 
     Points collapse to distinct coordinates carrying their two smallest ids, so
@@ -147,9 +147,9 @@ def nearest_neighbours(points: DataFrame, start_km: float = 5.0, growth: int = 8
     candidate is strictly closer than the cell size, since every point outside
     the 27-cell block is at least one cell size away in straight-line distance.
     Once a cell spans the whole sphere every coordinate is settled. With the
-    default sizes there are at most five rounds (5 km to beyond the sphere's
-    diameter); each round's candidates, settled coordinates and remaining work
-    are checkpointed, which cuts the lineage between rounds.
+    default sizes there are at most four rounds (5, 80 and 1280 km, then the
+    whole sphere); each round's candidates, settled coordinates and remaining
+    work are checkpointed, which cuts the lineage between rounds.
     """
     spark = points.sparkSession
     if not spark.sparkContext.getCheckpointDir():
