@@ -20,14 +20,20 @@ _SPACES = b" \t\n\v\f\r"
 _STOPS = b".,;:!?'\"()-"
 
 
+def terms(words: list[bytes]) -> set[bytes]:
+    """Distinct words and the beginnings of longer ones, so that unseen compounds of a telling stem count too."""
+    distinct = set(words)
+    return distinct.union(*({w[:size] + b"-" for w in distinct if len(w) > size} for size in (5, 6, 7, 8)))
+
+
 def describe(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Shape of a text, then presence of each vocabulary word. An empty or null text is all zeros."""
+    """Shape of a text, then presence of each term of the vocabulary. An empty or null text is all zeros."""
     text = text or b""
     words = words_of(text)
     row = np.zeros(9 + len(vocabulary), np.float32)
     if not text:
         return row
-    n, size, distinct = max(len(words), 1), len(text), set(words)
+    n, size = max(len(words), 1), len(text)
     letters, digits, stops = (size - len(text.translate(None, x)) for x in (_LETTERS, _DIGITS, _STOPS))
     spaces = size - len(text.translate(None, _SPACES))
     row[:9] = (
@@ -38,10 +44,10 @@ def describe(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
         (size - letters - digits - stops - spaces) / size,
         (size - len(text.translate(None, _UPPER))) / size,
         text.count(b"\n") / n,
-        len(distinct) / n,
+        len(set(words)) / n,
         sum(a == b for a, b in zip(words, words[1:])) / n,
     )
-    row[[9 + vocabulary[w] for w in distinct & vocabulary.keys()]] = 1
+    row[[9 + vocabulary[w] for w in terms(words) & vocabulary.keys()]] = 1
     return row
 
 
@@ -51,21 +57,21 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, most: int, id_col: str,
     return docs.select(id_col, F.col(text_col).cast("binary").alias("_text")).join(F.broadcast(chosen), id_col)
 
 
-def telling_words(sample: DataFrame, label: str, most: int) -> dict[bytes, int]:
-    """Up to `most` words whose presence says most about a 0/1 label, by chi-square with one degree of freedom."""
+def telling_terms(sample: DataFrame, label: str, most: int) -> dict[bytes, int]:
+    """Up to `most` words and beginnings whose presence says most about a 0/1 label, by chi-square with one degree of freedom."""
 
     @F.pandas_udf("array<binary>")
     def distinct(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(set(words_of(t))) for t in texts])
+        return pd.Series([list(terms(words_of(t))) for t in texts])
 
     n, ones = sample.agg(F.count(F.lit(1)), F.sum(label)).first()
     if not n or not ones or ones == n:
         return {}
     share = ones / n
-    counts = sample.select(label, F.explode(distinct("_text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones"))
+    counts = sample.select(label, F.explode(distinct("_text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones"))
     surprise = (F.col("ones") - share * F.col("n")) ** 2 / (F.col("n") * share * (1 - share))
-    best = counts.where("n >= 5").orderBy(surprise.desc(), "word").limit(most).collect()
-    return {bytes(r["word"]): i for i, r in enumerate(best)}
+    best = counts.where("n >= 5").orderBy(surprise.desc(), "term").limit(most).collect()
+    return {bytes(r["term"]): i for i, r in enumerate(best)}
 
 
 def feature_matrix(sample: DataFrame, vocabulary: dict[bytes, int], labels: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.llm.features import describe, feature_matrix, fit_logistic, sample_labelled, telling_words, text_bytes
+from lakelayers.llm.features import describe, feature_matrix, fit_logistic, sample_labelled, telling_terms, text_bytes
 from lakelayers.llm.stored import store
 
 
@@ -21,7 +21,7 @@ def preference_weights(x: np.ndarray, good: np.ndarray, pairs: int = 60_000, see
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "quality", max_labelled: int = 20_000, words: int = 40
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "quality", max_labelled: int = 20_000, terms: int = 40
 ) -> DataFrame:
     """Add a quality score from 0 to 1 to every row; 0.5 and more means good.
 
@@ -33,7 +33,7 @@ def score_quality(
     row scores 0.5.
     """
     sample = store(sample_labelled(docs, labels.select(id_col, label), max_labelled, id_col, text_col), "labelled-texts")
-    vocabulary = telling_words(sample, label, words)
+    vocabulary = telling_terms(sample, label, terms)
     x, y = feature_matrix(sample, vocabulary, [label])
     weights = preference_weights(x, y[:, 0] == 1)
 

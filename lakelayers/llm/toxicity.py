@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.llm.features import describe, feature_matrix, fit_logistic, sample_labelled, telling_words, text_bytes, with_one
+from lakelayers.llm.features import describe, feature_matrix, fit_logistic, sample_labelled, telling_terms, text_bytes, with_one
 from lakelayers.llm.stored import store
 
 
@@ -41,7 +41,7 @@ def predict_chain(x: np.ndarray, chain: list[np.ndarray]) -> np.ndarray:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text", max_labelled: int = 20_000, words: int = 120
+    docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text", max_labelled: int = 20_000, terms: int = 300
 ) -> DataFrame:
     """Add a double column per category with its probability, in the order of the chain.
 
@@ -52,8 +52,8 @@ def score_toxicity(
     sample = store(sample_labelled(docs, labels.select(id_col, *categories), max_labelled, id_col, text_col), "labelled-texts")
     vocabulary: dict[bytes, int] = {}
     for category in categories:
-        for word in telling_words(sample, category, words // len(categories)):
-            vocabulary.setdefault(word, len(vocabulary))
+        for term in telling_terms(sample, category, terms // len(categories)):
+            vocabulary.setdefault(term, len(vocabulary))
     chain = fit_chain(*feature_matrix(sample, vocabulary, categories))
 
     @F.pandas_udf(", ".join(f"p{i} double" for i in range(len(categories))))
