@@ -119,7 +119,9 @@ def _search(tests: TestTexts) -> Callable[[Column], Column]:
     return search
 
 
-def find_passages(docs: DataFrame, tests: DataFrame, window: int = 10, test_id: str = "item_id", text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
+def find_passages(
+    docs: DataFrame, tests: DataFrame, window: int = 10, test_id: str = "item_id", text_col: str = "text", block_bytes: int = 8 << 20
+) -> DataFrame:
     """Add n_words, matches and n_hit to training texts.
 
     `matches` lists longest verbatim matches with test texts, of at least `window`
@@ -129,7 +131,7 @@ def find_passages(docs: DataFrame, tests: DataFrame, window: int = 10, test_id:
     Test texts are taken block by block, so any number of them works. Null and
     empty texts have no words and match nothing.
     """
-    found = [_search(TestTexts(items, window))(F.col(text_col).cast("binary")) for items in test_blocks(tests, test_id, text_col, block_bytes)]
+    found = [_search(TestTexts(items, window))(F.col(text_col).cast("binary")) for items in test_blocks(tests, test_id, "text", block_bytes)]
     columns = [c for c in docs.columns if c not in ("n_words", "matches", "n_hit")]
     searched = docs.select(*columns, F.array(*found).alias("_found"))
     covered = """aggregate(array_sort(transform(matches, m -> struct(m.word AS first, m.word + m.words AS stop))),
@@ -141,4 +143,5 @@ def find_passages(docs: DataFrame, tests: DataFrame, window: int = 10, test_id:
 
 def decontaminate(docs: DataFrame, tests: DataFrame, window: int = 10, test_id: str = "item_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` in which no test passage occurs, with their own columns."""
-    return find_passages(docs, tests, window, test_id, text_col).where("n_hit = 0").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return find_passages(rows, tests, window, test_id, "text").where("n_hit = 0").select("row.*")

@@ -58,7 +58,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, most: int, id_col: str,
 
 
 def telling_terms(sample: DataFrame, label: str, most: int) -> dict[bytes, int]:
-    """Up to `most` words and beginnings whose presence says most about a 0/1 label, by chi-square with one degree of freedom."""
+    """Up to `most` words and beginnings whose presence says most about a 0/1 label.
+
+    Ranked by chi-square with one degree of freedom. Below 20, a term among a
+    million may well stand out by chance, so it is left out.
+    """
 
     @F.pandas_udf("array<binary>")
     def distinct(texts: pd.Series) -> pd.Series:
@@ -70,7 +74,7 @@ def telling_terms(sample: DataFrame, label: str, most: int) -> dict[bytes, int]:
     share = ones / n
     counts = sample.select(label, F.explode(distinct("_text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones"))
     surprise = (F.col("ones") - share * F.col("n")) ** 2 / (F.col("n") * share * (1 - share))
-    best = counts.where("n >= 5").orderBy(surprise.desc(), "term").limit(most).collect()
+    best = counts.where((F.col("n") >= 5) & (surprise >= 20)).orderBy(surprise.desc(), "term").limit(most).collect()
     return {bytes(r["term"]): i for i, r in enumerate(best)}
 
 

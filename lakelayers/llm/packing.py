@@ -75,26 +75,27 @@ def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 def pack(pieces: DataFrame, capacity: int = 2048, order: Column | None = None, spread: int = 64) -> DataFrame:
     """Add sequence_id and offset to rows with a length from 1 to `capacity`.
 
-    All other columns are kept. Ranks within a length are counted in `spread`
+    All other columns are kept; earlier ones of these names are replaced. Ranks within a length are counted in `spread`
     parts and offset by the parts before, so a length that a third of all rows
     share is not ordered in one task. `order` (default: all columns) decides
     parts and ranks; rows that tie in it are interchangeable.
     """
     key = F.struct(*pieces.columns) if order is None else order
-    counts = pieces.groupBy("length").count().collect()
+    rows = pieces.select(F.struct(*pieces.columns).alias("row"), F.col("length").cast("long").alias("length"), key.alias("key"))
+    counts = rows.groupBy("length").count().collect()
     lines = plan({r["length"]: r["count"] for r in counts}, capacity)
     planned = pieces.sparkSession.createDataFrame(lines, "at_length long, first_rank long, last_rank long, first_sequence long, each long, first_offset long")
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64(key), F.lit(spread)))
+    parted = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(spread)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parted.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).select(
         "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")
     )
-    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(key)) - 1)
+    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("key")) - 1)
     ranked = ranked.join(offsets, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("earlier"))
     within = F.col("rank") - F.col("first_rank")
     on = (F.col("length") == F.col("at_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     return ranked.join(F.broadcast(planned), on).select(
-        *pieces.columns,
+        *[F.col(f"row.{c}") for c in pieces.columns if c not in ("sequence_id", "offset")],
         (F.col("first_sequence") + F.floor(within / F.col("each"))).alias("sequence_id"),
         (F.col("first_offset") + within % F.col("each") * F.col("length")).alias("offset"),
     )

@@ -77,10 +77,7 @@ def assign(rows: DataFrame, slot_map: DataFrame, weights: DataFrame, order: Colu
     """
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slot_map.join(weights, "slot").select("slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
-    rank = F.row_number().over(Window.partitionBy("slot").orderBy(order))
-    return (
-        rows.withColumn("rank", rank)
-        .join(F.broadcast(offsets), "slot")
-        .withColumn("position", (F.col("first") + F.col("rank") - 1).cast("long"))
-        .drop("first", "rank")
+    ranked = rows.select(F.struct(*rows.columns).alias("row"), "slot", F.row_number().over(Window.partitionBy("slot").orderBy(order)).alias("rank"))
+    return ranked.join(F.broadcast(offsets), "slot").select(
+        *[F.col(f"row.{c}") for c in rows.columns if c not in ("shard", "position")], "shard", (F.col("first") + F.col("rank") - 1).cast("long").alias("position")
     )

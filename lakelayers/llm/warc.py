@@ -187,6 +187,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     stated = F.regexp_replace("payload_digest", "^sha1:", "")
     agrees = (F.col("record_type") == "revisit") | F.coalesce(F.col("body.digest") == stated, F.lit(False))
     return every.withColumn("body", decoded("block")).select(
-        "record_id", "record_type", "target_uri", "refers_to", "body.payload", "body.payload_bytes",
+        "record_id", "record_type", "target_uri", "refers_to",
+        F.when(F.col("record_type") != "revisit", F.col("body.payload")).alias("payload"), "body.payload_bytes",
         stated.alias("payload_digest"), (F.col("right") & agrees).alias("complete"),
     )
