@@ -12,19 +12,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+def chunks_of(text: bytes) -> list[bytes]:
+    """Parts of a text between white space, lower-cased where that can't turn text into a special token."""
+    return (text if b"<|" in text else text.translate(_LOWER)).split()
+
+
 class ChunkEncoder:
     """Encodes UTF-8 texts, running the tokenizer once per distinct chunk.
 
-    For tokenizers that drop white space and never join characters across it,
-    the ids of a text are those of its space-separated chunks in a row. The
-    memory of known chunks is emptied when it holds `most`, which costs time only.
+    For tokenizers that lower-case, drop white space and split letters from other
+    characters, the ids of a text are those of its chunks in a row. The memory of
+    known chunks is emptied when it holds `most`, which costs time only.
     """
 
-    def __init__(self, path: str, literal: bool, most: int = 400_000) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, literal: bool, most: int = 700_000) -> None:
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = literal
+        # Words that are normalised and in one piece already need the vocabulary's merges alone.
+        self.merges = Tokenizer.from_file(path)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.most = most
         self.forget()
 
@@ -34,15 +45,24 @@ class ChunkEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def learn(self, chunks: set[bytes]) -> None:
-        words = list(chunks)
-        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        plain, other = [], []
+        for chunk in chunks:
+            word = chunk.decode("utf-8", "replace")
+            parts = [word[:-1], word[-1]] if word[-1] in ".," else [word]
+            simple = parts[0].isalpha() and word == word.lower() and max(word) < "\u0180"
+            (plain if simple else other).append((chunk, parts if simple else [word]))
+        for tokenizer, found in ((self.merges, plain), (self.tokenizer, other)):
+            if not found:
+                continue
+            encoded = tokenizer.encode([w for _, parts in found for w in parts], is_pretokenized=True, add_special_tokens=False)
+            of_part = np.repeat(np.arange(len(found)), [len(parts) for _, parts in found])
+            lengths = np.bincount(of_part[np.array(encoded.word_ids, np.int64)], minlength=len(found))
+            self.known.update(zip((c for c, _ in found), range(len(self.known), len(self.known) + len(found))))
+            self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
+        split = [chunks_of(t) for t in texts]
         new = set(chain.from_iterable(split)) - self.known.keys()
         if new and len(self.known) + len(new) > self.most:
             self.forget()
