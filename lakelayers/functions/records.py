@@ -22,7 +22,10 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
 # JSON white space: space, tab, line feed and carriage return.
-_JSON_BLANK = r"^[ \t\r\n]*$"
+_JSON_BLANK = r"^[ \t\r\n]*\z"
+
+# Spark's reader accepts these beyond JSON unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -40,21 +43,32 @@ def parse_schema() -> T.StructType:
 def parse_record(line: Column | str) -> Column:
     """Struct of the 16 fields plus the corrupt-record catch field."""
     return F.from_json(
-        _col(line), parse_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+        _col(line), parse_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **_STRICT}
     )
 
 
+def one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    The reader ignores what follows a value, so the text is read as the first of
+    two elements of an array: anything after it breaks the array or adds elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def line_problem(line: Column | str, parsed: Column) -> Column:
     """NULL for a good line, else 'blank', 'malformed' or 'not_object'.
 
-    The second parse (to tell malformed text from valid non-objects) only runs for
-    lines the record parse already rejected.
+    A line whose only closing brace is its last character has nothing after its
+    object. Only other lines, and those the record parse rejected, are parsed again.
     """
     text = _col(line)
+    ends = F.locate("}", text) == F.length(F.regexp_replace(text, r"[ \t\r\n]+\z", ""))
     rejected = parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
     return (
         F.when(text.isNull() | text.rlike(_JSON_BLANK), F.lit(BLANK))
-        .when(rejected & F.try_parse_json(text).isNull(), F.lit(MALFORMED))
+        .when((rejected | ~ends) & ~one_value(text), F.lit(MALFORMED))
         .when(rejected, F.lit(NOT_OBJECT))
     )
 

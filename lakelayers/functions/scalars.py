@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0088
 
 # JSON number syntax: optional minus, integer part, optional fraction and exponent.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ def star_edges(rows: DataFrame, key: Column, node: str = "id") -> DataFrame:
     return keyed.join(hub, "k").where(F.col("n") != F.col("hub")).select(F.col("n").alias("a"), F.col("hub").alias("b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component (node, label).
 
     Each round maps every node to the smallest label among itself and its
@@ -35,9 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     labels = nodes.select(F.col(nodes.columns[0]).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     e = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        if e.isEmpty():
-            return labels
+    while not e.isEmpty():
         hop = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("l"))
         jump = hop.alias("x").join(hop.alias("y"), F.col("x.l") == F.col("y.a"), "left").select(
             F.col("x.a").alias("a"), F.least(F.col("x.l"), F.coalesce(F.col("y.l"), F.col("x.l"))).alias("l")
@@ -57,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .distinct()
             .checkpoint()
         )
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return labels
 
 
 def component_sizes(labels: DataFrame, names: Sequence[str] = ("id", "group_id", "group_size")) -> DataFrame:

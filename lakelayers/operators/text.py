@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def name_key(c: Column) -> Column:
     """Lower-cased, white-space runs as one space, edge spaces removed."""
-    return F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(F.translate(c, "İΣ", "iσ")), r"(?U)\s+", " "))
 
 
 def trigram_set(c: Column) -> Column:

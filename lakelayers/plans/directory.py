@@ -199,7 +199,7 @@ FROM silver_breweries GROUP BY name HAVING count(DISTINCT id) >= 2
 
 def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Cities spelled several ways within a state, differing only in case or edge spaces."""
-    key = F.lower(F.btrim("city", F.lit(" ")))
+    key = F.lower(F.translate(F.btrim("city", F.lit(" ")), "İΣ", "iσ"))
     return (
         _silver(spark, base)
         .where(F.col("city").isNotNull())

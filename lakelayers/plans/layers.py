@@ -63,7 +63,7 @@ def run_bronze(pages: DataFrame, root: str, run_date) -> BronzeReport:
     try:
         report = BronzeReport(run_date, _failed(outcomes))
         landed = paging.land_records(day, paging.landed_pages(day, outcomes))
-        storage.write_snapshot(landed, root)
+        storage.write_snapshot(landed, root, outcomes.where("ok"))
     finally:
         outcomes.unpersist()
     for feed, page, reason in report.failed:
@@ -74,9 +74,9 @@ def run_bronze(pages: DataFrame, root: str, run_date) -> BronzeReport:
 def resume_bronze(pages: DataFrame, root: str, run_date, feeds_per_batch: int = 64) -> BronzeReport:
     """Land one run date in feed batches, skipping pages already staged by an earlier try.
 
-    Pages are staged per (feed, page) under the run's staging folder; each batch
-    commits on its own, so a restart lands only what is missing. The day's
-    snapshot is replaced from the staging folder once every batch is in, so the
+    Pages are staged per (feed, page) under the run's staging folder, with the
+    response they came from; each batch commits on its own, so a restart lands
+    only what is missing or was answered anew. The day's snapshot is replaced from the staging folder once every batch is in, so the
     previous snapshot stays visible until then.
     """
     spark = pages.sparkSession
@@ -85,23 +85,23 @@ def resume_bronze(pages: DataFrame, root: str, run_date, feeds_per_batch: int =
     outcomes = paging.fetch_outcomes(day).persist()
     try:
         report = BronzeReport(run_date, _failed(outcomes))
-        todo = paging.landed_pages(day, outcomes)
+        chosen = todo = paging.landed_pages(day, outcomes).persist()
         if storage._exists(spark, staging):
-            staged = spark.read.parquet(staging).select("feed", "page").distinct()
-            todo = todo.join(staged, ["feed", "page"], "left_anti")
+            staged = spark.read.parquet(staging).select("feed", "page", "response_id").distinct()
+            todo = todo.join(staged, ["feed", "page", "response_id"], "left_anti")
         todo = todo.persist()
         feeds = sorted(r.feed for r in todo.select("feed").distinct().collect())
         for i in range(0, len(feeds), feeds_per_batch):
             batch = todo.where(F.col("feed").isin(feeds[i : i + feeds_per_batch]))
-            landed = paging.land_records(day, batch)
+            landed = paging.land_records(day, batch).join(batch.select("feed", "page", "response_id"), ["feed", "page"])
             landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "feed", "page"
             ).parquet(staging)
         todo.unpersist()
-        ok = outcomes.where("ok").select("feed")
         if storage._exists(spark, staging):
-            staged = spark.read.parquet(staging).join(ok, "feed", "left_semi")
-            storage.write_snapshot(staged.select(*LANDING_COLUMNS), root)
+            staged = spark.read.parquet(staging).join(chosen, ["feed", "page", "response_id"], "left_semi")
+            storage.write_snapshot(staged.select(*LANDING_COLUMNS), root, outcomes.where("ok"))
+        chosen.unpersist()
     finally:
         outcomes.unpersist()
     return report
@@ -153,8 +153,7 @@ def run_current(lines: DataFrame, root: str, run_date) -> None:
 def run_gold(spark: SparkSession, root: str) -> str:
     """Recount the stored silver table into a new gold version (empty silver gives empty gold)."""
     silver = storage.read_silver(spark, root)
-    counts = gold_counts(silver).coalesce(1)
-    return storage.write_gold(counts, root)
+    return storage.write_gold(gold_counts(silver), root)
 
 
 def replay_history(spark: SparkSession, lines: DataFrame, root: str) -> list[dt.date]:

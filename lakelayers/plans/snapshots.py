@@ -365,9 +365,9 @@ def approx_distinct_ids_by_state(spark: SparkSession, base: str, rsd: float = 0.
 
 
 def approx_distinct_phones_by_day(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cleaned phones per day."""
-    rows = clean_by_day(_lines(spark, base)).where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-    return rows.groupBy("ingest_date").agg(F.approx_count_distinct("phone", rsd).cast("double").alias("approx_phones"))
+    """HyperLogLog++ estimate of distinct cleaned phones per day; 0 for a day without phones."""
+    phone = F.when(F.col("phone") != "", F.col("phone"))
+    return clean_by_day(_lines(spark, base)).groupBy("ingest_date").agg(F.approx_count_distinct(phone, rsd).cast("double").alias("approx_phones"))
 
 
 def heavy_hitter_cities(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:

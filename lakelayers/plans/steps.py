@@ -29,8 +29,8 @@ def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:
     """Store the landed lines as dated raw snapshots, then read the latest day back."""
     lines = snapshot_lines(spark, base)
     root = storage.work_dir(spark, "snapshot_scan")
-    landed = lines.select("feed", F.col("ingest_date").alias("run_date"), F.lit(0).alias("page"),
-                          F.col("line_id").cast("int").alias("pos"), "record")
+    landed = lines.select("feed", F.col("ingest_date").alias("run_date"), F.shiftright("line_id", 31).cast("int").alias("page"),
+                          F.col("line_id").bitwiseAND(2**31 - 1).cast("int").alias("pos"), "record")
     storage.write_snapshot(landed, root)
     day = lines.select(F.max("ingest_date")).first()[0]
     return storage.read_snapshot(spark, root, day).select("ingest_date", "feed", "record")

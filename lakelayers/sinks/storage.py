@@ -48,17 +48,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored path is a folder of files rather than one file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 # --- bronze -----------------------------------------------------------------
 
 
-def write_snapshot(landed: DataFrame, root: str) -> None:
+def write_snapshot(landed: DataFrame, root: str, fetches: DataFrame | None = None) -> None:
     """Store landed records (feed, run_date, page, pos, record) as raw snapshot lines.
 
-    Only the (ingest_date, feed) partitions present in `landed` are replaced.
+    Only the (ingest_date, feed) partitions present in `landed` are replaced, and
+    those of `fetches` (feed, run_date), which may have no records left. A row
+    without a record stands for each of them, so that an emptied feed loses its
+    earlier lines; readers skip it.
     """
     out = landed.select(
-        F.col("run_date").alias("ingest_date"), "feed", "page", "pos", "record"
+        F.col("run_date").alias("ingest_date"), "feed", F.col("page").cast("int"), F.col("pos").cast("int"), "record"
     )
+    if fetches is not None:
+        none = [F.lit(None).cast(t).alias(c) for c, t in (("page", "int"), ("pos", "int"), ("record", "string"))]
+        out = out.unionByName(fetches.select(F.col("run_date").alias("ingest_date"), "feed", *none).distinct())
+    out = out.hint("rebalance", "ingest_date", "feed")
     out.write.mode("overwrite").options(**_DYNAMIC).partitionBy("ingest_date", "feed").parquet(f"{root}/bronze")
 
 
@@ -70,6 +83,7 @@ def read_snapshot(spark: SparkSession, root: str, run_date: str | dt.date | None
         lines = spark.createDataFrame([], schema)
     else:
         lines = spark.read.schema(schema).parquet(path)
+    lines = lines.where(F.col("record").isNotNull())
     if run_date is not None:
         lines = lines.where(F.col("ingest_date") == F.lit(run_date).cast("date"))
     return lines.select("ingest_date", "feed", "page", "pos", "record")

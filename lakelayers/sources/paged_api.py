@@ -43,7 +43,7 @@ def fetch_page(url_template: str, page: int, per_page: int, timeout: float = 60.
     return data
 
 
-def count_pages(url_template: str, per_page: int = 200, limit: int = 1 << 20) -> int:
+def count_pages(url_template: str, per_page: int = 200) -> int:
     """Data pages before the first empty page, found by doubling then bisection.
 
     Assumes no empty page inside the data, so O(log n) requests run on the
@@ -58,8 +58,6 @@ def count_pages(url_template: str, per_page: int = 200, limit: int = 1 << 20) ->
     hi = 2
     while not empty(hi):
         hi *= 2
-        if hi > limit:
-            raise RuntimeError("no empty page found")
     lo = hi // 2  # lo has data, hi is empty
     while hi - lo > 1:
         mid = (lo + hi) // 2

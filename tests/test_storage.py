@@ -104,9 +104,8 @@ def test_resumed_landing_equals_uninterrupted(spark, data_dir, tmp_path):
     part = str(tmp_path / "part")
     todo = paging.landed_pages(pages.where(F.col("run_date") == day))
     first = todo.orderBy("feed", "page").limit(1)
-    paging.land_records(pages.where(F.col("run_date") == day), first).write.partitionBy("feed", "page").parquet(
-        f"{part}/_staging/run_date={day}"
-    )
+    staged = paging.land_records(pages.where(F.col("run_date") == day), first).join(first.select("response_id"))
+    staged.write.partitionBy("feed", "page").parquet(f"{part}/_staging/run_date={day}")
     layers.resume_bronze(pages, part, day, feeds_per_batch=1)
     got = sorted(map(tuple, storage.read_snapshot(spark, part, day).select("feed", "page", "pos", "record").collect()))
     assert got == expected and len(got) > 0
