@@ -89,7 +89,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         IF(i = 0, 0, runs[i - 1].last + 1) + 1,
         IF(i = size(runs), size(lines), runs[i].first) - IF(i = 0, 0, runs[i - 1].last + 1)))), '\n')"""
     row = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_col).alias("id"), key.alias("text_key")).alias("doc"))
-    joined = row.join(runs, F.col("doc") == F.col("of"), "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(f"row.{text_col}", "\n", -1)))
+    # A merge join at every size: the list of removed runs grows with the documents.
+    joined = row.join(runs.hint("merge"), F.col("doc") == F.col("of"), "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(f"row.{text_col}", "\n", -1)))
     text = F.when(F.col("runs").isNull(), F.col(f"row.{text_col}")).otherwise(F.expr(kept)).alias(text_col)
     others = [text if c == text_col else F.col(f"row.{c}") for c in docs.columns if c != "removed_runs"]
     return joined.select(*others, F.col("runs").alias("removed_runs"))
