@@ -16,19 +16,19 @@ from lakelayers.llm.stored import store
 from lakelayers.llm.tokens import token_ids
 
 
-def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, text_col: str = "text") -> DataFrame:
+def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, text_col: str = "text", id_bytes: int = 4) -> DataFrame:
     """Tokenise documents and cut those longer than `capacity`.
 
     Replaces the text by piece (from 0), start (ids before the piece), length
-    and ids (little-endian 32-bit). Every document ends with `end_id`, so a null
+    and ids (little-endian, `id_bytes` each). Every document ends with `end_id`, so a null
     or empty text gives one piece of length 1.
     """
-    ids = docs.withColumn(text_col, token_ids(F.col(text_col), tokenizer_file, end_id))
-    piece = f"""transform(sequence(0, CAST((length({text_col}) / 4 - 1) / {capacity} AS int)), i -> named_struct(
-        'piece', i, 'start', CAST(i AS long) * {capacity}, 'ids', substring({text_col}, i * {4 * capacity} + 1, {4 * capacity})))"""
+    ids = docs.withColumn(text_col, token_ids(F.col(text_col), tokenizer_file, end_id, f"<u{id_bytes}"))
+    piece = f"""transform(sequence(0, CAST((length({text_col}) / {id_bytes} - 1) / {capacity} AS int)), i -> named_struct(
+        'piece', i, 'start', CAST(i AS long) * {capacity}, 'ids', substring({text_col}, i * {id_bytes * capacity} + 1, {id_bytes * capacity})))"""
     others = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids")]
     pieces = ids.select(*others, F.expr(f"inline({piece})"))
-    return pieces.withColumn("length", (F.length("ids") / 4).cast("long"))
+    return pieces.withColumn("length", (F.length("ids") / id_bytes).cast("long"))
 
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -101,12 +101,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, order: Column | None = None, s
     )
 
 
-def sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Packed training sequences: sequence_id, length, ids (little-endian 32-bit) and the ids of the documents in it, in order.
+def sequences(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", id_bytes: int = 2
+) -> DataFrame:
+    """Packed training sequences: sequence_id, length, ids and doc_ids, the documents in it in order.
 
-    Gathers at most `capacity` tokens per group.
+    Token ids are little-endian with `id_bytes` each; two bytes hold vocabularies
+    of up to 65,536 and halve what is shuffled. Gathers at most `capacity` tokens per group.
     """
-    pieces = store(cut(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), tokenizer_file, capacity, end_id), "pieces")
+    pieces = store(cut(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), tokenizer_file, capacity, end_id, id_bytes=id_bytes), "pieces")
     packed = pack(pieces, capacity, F.struct("id", "piece", F.crc32("ids")))
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "id")))
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts")).select(

@@ -14,5 +14,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     tables shuffle scans directly, which lets adaptive execution split a hot key.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

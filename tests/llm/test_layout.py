@@ -125,8 +125,8 @@ def test_packing_covers_all_ids_tightly(spark, tokenizer_file):
         assert at <= 256
     assert len(by_sequence) <= 1.01 * sum(map(len, want)) / 256 + 1
     whole = packing.sequences(docs, tokenizer_file, 256).collect()
-    assert sorted(i for r in whole for i in np.frombuffer(r.ids, "<u4").tolist()) == sorted(i for x in want for i in x)
-    assert all(len(r.ids) == 4 * r.length for r in whole)
+    assert sorted(i for r in whole for i in np.frombuffer(r.ids, "<u2").tolist()) == sorted(i for x in want for i in x)
+    assert all(len(r.ids) == 2 * r.length for r in whole)
 
 
 def test_no_rows(spark, tokenizer_file):

@@ -19,4 +19,4 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.6 * counts[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base).toPandas()
     assert sorted(i for ids in packed.doc_ids for i in set(ids)) and {i for ids in packed.doc_ids for i in ids} == {r.doc_id for r in docs.select("doc_id").collect()}
-    assert packed.length.max() <= 2048 and all(len(np.frombuffer(x, "<u4")) == n for x, n in zip(packed.ids, packed.length))
+    assert packed.length.max() <= 2048 and all(len(np.frombuffer(x, "<u2")) == n for x, n in zip(packed.ids, packed.length))
