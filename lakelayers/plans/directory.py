@@ -411,3 +411,89 @@ COUNTRY_SLICE_SQL = """
 SELECT * FROM silver_breweries WHERE country = (
   SELECT country FROM silver_breweries GROUP BY country ORDER BY count(*) DESC, country LIMIT 1)
 """
+
+
+def _spelling_key(c: str) -> F.Column:
+    """A value without edge spaces, lower-cased character by character."""
+    return F.lower(F.translate(F.btrim(c, F.lit(" ")), "İΣ", "iσ"))
+
+
+def conformed_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts by location and type, every value in its prevailing spelling.
+
+    Spellings that differ only in case or edge spaces become the one found on
+    most rows (ties: the smaller text). States are settled within a country and
+    cities within a state. All work after the first count is on distinct groups.
+    """
+    keys = {c: f"{c}_key" for c in GOLD_KEYS}
+    counts = count_by(_silver(spark, base), GOLD_KEYS, "n").withColumns({k: _spelling_key(c) for c, k in keys.items()})
+    settled = counts.groupBy(*keys.values()).agg(F.sum("n").alias("brewery_count"))
+    for value, within in {"country": ["country"], "brewery_type": ["brewery_type"], "state": ["country", "state"], "city": ["country", "state", "city"]}.items():
+        spelled = counts.groupBy(*[F.col(keys[c]).alias(f"_{c}") for c in within], F.btrim(value, F.lit(" ")).alias(value)).agg(F.sum("n").alias("n"))
+        best = spelled.groupBy(*[f"_{c}" for c in within]).agg(F.min_by(value, F.struct(-F.col("n"), F.col(value))).alias(value))
+        on = [F.col(keys[c]).eqNullSafe(F.col(f"_{c}")) for c in within]
+        settled = settled.join(best, on).drop(*[f"_{c}" for c in within])
+    return settled.select(*GOLD_KEYS, "brewery_count")
+
+
+CONFORMED_COUNTS_SQL = """
+WITH r AS (
+  SELECT trim(country, ' ') AS country, trim(state, ' ') AS state, trim(city, ' ') AS city, trim(brewery_type, ' ') AS brewery_type
+  FROM silver_breweries),
+k AS (SELECT *, lower(country) AS ck, lower(state) AS sk, lower(city) AS tk, lower(brewery_type) AS bk FROM r),
+n AS (
+  SELECT *, count(*) OVER (PARTITION BY ck, country) AS cn, count(*) OVER (PARTITION BY ck, sk, state) AS sn,
+    count(*) OVER (PARTITION BY ck, sk, tk, city) AS tn, count(*) OVER (PARTITION BY bk, brewery_type) AS bn
+  FROM k),
+s AS (
+  SELECT first_value(country) OVER (PARTITION BY ck ORDER BY cn DESC, country) AS country,
+    first_value(state) OVER (PARTITION BY ck, sk ORDER BY sn DESC, state) AS state,
+    first_value(city) OVER (PARTITION BY ck, sk, tk ORDER BY tn DESC, city) AS city,
+    first_value(brewery_type) OVER (PARTITION BY bk ORDER BY bn DESC, brewery_type) AS brewery_type
+  FROM n)
+SELECT country, state, city, brewery_type, count(*) AS brewery_count FROM s GROUP BY ALL
+"""
+
+
+def map_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored row with a position: its own, else the mean of its city's or its state's located rows."""
+    silver = _silver(spark, base)
+    valid = coordinates_valid("latitude", "longitude")
+    lat, lon = (F.when(valid, F.col(c).try_cast("double")) for c in ("latitude", "longitude"))
+    rows = silver.select("id", "name", "brewery_type", "country", "state", "city", lat.alias("lat"), lon.alias("lon"))
+    cities = rows.where("lat IS NOT NULL").groupBy(F.col("country").alias("_country"), F.col("state").alias("_state"), F.col("city").alias("_city")).agg(
+        F.sum("lat").alias("lat_sum"), F.sum("lon").alias("lon_sum"), F.count(F.lit(1)).alias("n")
+    )
+    states = cities.where("_state IS NOT NULL").groupBy("_country", "_state").agg(
+        (F.sum("lat_sum") / F.sum("n")).alias("state_lat"), (F.sum("lon_sum") / F.sum("n")).alias("state_lon")
+    )
+    cities = cities.where("_city IS NOT NULL").select(
+        "_country", "_state", "_city", (F.col("lat_sum") / F.col("n")).alias("city_lat"), (F.col("lon_sum") / F.col("n")).alias("city_lon")
+    )
+    in_country = F.col("country").eqNullSafe(F.col("_country"))
+    placed = rows.join(cities, in_country & F.col("state").eqNullSafe(F.col("_state")) & (F.col("city") == F.col("_city")), "left").drop("_country", "_state", "_city")
+    placed = placed.join(states, in_country & (F.col("state") == F.col("_state")), "left")
+    source = F.when(F.col("lat").isNotNull(), "own").when(F.col("city_lat").isNotNull(), "city").when(F.col("state_lat").isNotNull(), "state").otherwise("none")
+    return placed.select(
+        "id", "name", "brewery_type", "country", "state", "city",
+        F.coalesce("lat", "city_lat", "state_lat").alias("lat"), F.coalesce("lon", "city_lon", "state_lon").alias("lon"), source.alias("source"),
+    )
+
+
+MAP_POSITIONS_SQL = """
+WITH r AS (
+  SELECT *, regexp_full_match(latitude, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?')
+    AND regexp_full_match(longitude, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?')
+    AND abs(TRY_CAST(latitude AS DOUBLE)) <= 90 AND abs(TRY_CAST(longitude AS DOUBLE)) <= 180 AS ok
+  FROM silver_breweries),
+p AS (SELECT * EXCLUDE (ok), CASE WHEN ok THEN CAST(latitude AS DOUBLE) END AS y, CASE WHEN ok THEN CAST(longitude AS DOUBLE) END AS x FROM r),
+m AS (
+  SELECT *, CASE WHEN city IS NOT NULL THEN avg(y) OVER (PARTITION BY country, state, city) END AS cy,
+    avg(x) OVER (PARTITION BY country, state, city) AS cx,
+    CASE WHEN state IS NOT NULL THEN avg(y) OVER (PARTITION BY country, state) END AS sy, avg(x) OVER (PARTITION BY country, state) AS sx
+  FROM p)
+SELECT id, name, brewery_type, country, state, city, coalesce(y, cy, sy) AS lat,
+  CASE WHEN y IS NOT NULL THEN x WHEN cy IS NOT NULL THEN cx WHEN sy IS NOT NULL THEN sx END AS lon,
+  CASE WHEN y IS NOT NULL THEN 'own' WHEN cy IS NOT NULL THEN 'city' WHEN sy IS NOT NULL THEN 'state' ELSE 'none' END AS source
+FROM m
+"""

@@ -121,13 +121,10 @@ def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None
     # The day is parsed once and reused by the quarantine, the publish and the report.
     c = classify_lines(day).persist()
     bad = c.where(F.col(PROBLEM).isNotNull()).select(
-        *[x for x in ("line_id", "ingest_date", "feed", "page", "pos", "landed_at") if x in day.columns],
-        "record",
-        F.col(PROBLEM).alias("reason"),
-    )
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(
-        f"{root}/quarantine"
+        *[x for x in ("line_id", "feed", "page", "pos", "landed_at") if x in day.columns], "record", F.col(PROBLEM).alias("reason")
     )
+    # The whole day is replaced, so lines that were corrected since leave the quarantine.
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/ingest_date={run_date}")
     typed = c.where(F.col(PROBLEM).isNull()).select(*[F.col(f"_parsed.{f}").alias(f) for f in RECORD_FIELDS])
     deduped = typed.dropDuplicates(list(RECORD_FIELDS))
     storage.publish_silver(clean(typed), root)
@@ -177,17 +174,15 @@ def replay_history(spark: SparkSession, lines: DataFrame, root: str) -> list[dt.
     return published
 
 
-def export_legacy_layout(lines: DataFrame, root: str) -> DataFrame:
-    """Write each day's cleaned records as one JSON array at YYYY/MM/DD/breweries_data.json.
+def write_day_arrays(rows: DataFrame, days: DataFrame, root: str) -> None:
+    """Write each day's records (ingest_date, record) as one JSON array at YYYY/MM/DD/breweries_data.json.
 
     Rows are streamed into one file per day: a day's rows meet in one task after
     a shuffle on the day and are written line by line ('[', records separated by
     commas, ']'), never gathered into one value. The staged file is then moved
-    over the day's file. Returns ingest_date, path and records per day.
+    over the day's file. `days` without records get an empty array.
     """
-    spark = lines.sparkSession
-    rows = clean_by_day(lines).select("ingest_date", record_to_json().alias("record"))
-    days = lines.select("ingest_date").distinct()
+    spark = rows.sparkSession
     w = F.row_number().over(Window.partitionBy("ingest_date").orderBy("record"))
     body = rows.select("ingest_date", F.lit(1).alias("part"), w.alias("seq"), "record")
     body = body.select(
@@ -218,6 +213,13 @@ def export_legacy_layout(lines: DataFrame, root: str) -> DataFrame:
         target = Path(f"{root}/{d:%Y/%m/%d}/breweries_data.json")
         fs.mkdirs(target.getParent())
         fc.rename(parts[0], target, rename_opts)
+
+
+def export_legacy_layout(lines: DataFrame, root: str) -> DataFrame:
+    """Write each day's cleaned records as JSON arrays; returns ingest_date, path and records per day."""
+    spark = lines.sparkSession
+    days = lines.select("ingest_date").distinct()
+    write_day_arrays(clean_by_day(lines).select("ingest_date", record_to_json().alias("record")), days, root)
     files = spark.read.text(f"{root}/*/*/*/breweries_data.json").select(
         F.input_file_name().alias("f"), "value"
     )
@@ -404,4 +406,5 @@ __all__ = [
     "silver_publish",
     "silver_replay_history",
     "stale_countries",
+    "write_day_arrays",
 ]

@@ -3,9 +3,10 @@
 - Bronze: Parquet partitioned by `ingest_date` and `feed`; a run replaces only
   the (day, feed) partitions it lands, through dynamic partition overwrite, so
   a failed feed keeps its earlier landing and nothing is visible before commit.
-- Silver: Parquet partitioned by `country`; a run replaces only the countries it
-  carries. An empty country is stored in Spark's default partition and read back
-  as '' (a NULL country is never stored).
+- Silver: each run writes the countries it carries to a folder of its own, split
+  by `country`; readers take a country from its newest complete run. An empty
+  country is stored in Spark's default partition and read back as '' (a NULL
+  country is never stored).
 - Gold: each run writes a new version folder; readers take the newest complete
   one, so a failed run leaves the previous table in place.
 """
@@ -54,6 +55,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
+def _version() -> str:
+    """A folder name that sorts after those made earlier."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _complete(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly below `path` whose write was committed, oldest first."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(base) if s.isDirectory()]
+    return sorted(p.toString() for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 # --- bronze -----------------------------------------------------------------
 
 
@@ -93,38 +110,44 @@ def read_snapshot(spark: SparkSession, root: str, run_date: str | dt.date | None
 
 
 def publish_silver(cleaned: DataFrame, root: str, key: str = "country") -> None:
-    """Replace the `key` partitions present in `cleaned`; other partitions stay.
+    """Replace the rows of every `key` value present in `cleaned`; others stay.
 
-    Rows with a NULL key are not stored. A rebalance on the key spreads a hot
-    country over several files instead of one task.
+    Each publish writes a run folder of its own, split by key. Readers take each
+    key from the newest complete run that carries it, so all keys of a run switch
+    together and a failed run changes nothing. Rows with a NULL key are not
+    stored. A rebalance on the key spreads a hot country over several files.
     """
-    rows = cleaned.where(F.col(key).isNotNull()).select(*RECORD_FIELDS)
-    rows = rows.hint("rebalance", key)
-    rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy(key).parquet(f"{root}/silver")
+    rows = cleaned.where(F.col(key).isNotNull()).select(*RECORD_FIELDS).hint("rebalance", key)
+    rows.write.partitionBy(key).parquet(f"{root}/silver/run={_version()}")
+
+
+def _current_silver(spark: SparkSession, runs: list[str], root: str, key: str, value: str | None = None) -> DataFrame:
+    """Rows of the newest of `runs` per key; with `value`, only that key's folders are read."""
+    schema = record_schema().add("run", "string")
+    stored = spark.read.schema(schema).option("basePath", f"{root}/silver").option("pathGlobFilter", "*.parquet").parquet(*runs)
+    if value is not None:  # '' lives in the default partition, which is read back as NULL
+        stored = stored.where(F.col(key).isNull() if value == "" else F.col(key) == F.lit(value))
+    stored = stored.withColumn(key, F.coalesce(F.col(key), F.lit("")))
+    if len(runs) > 1:
+        # One row per stored key folder, which the file listing holds as well.
+        newest = stored.groupBy(key).agg(F.max("run").alias("run"))
+        stored = stored.join(F.broadcast(newest), [key, "run"], "left_semi")
+    return stored.select(*RECORD_FIELDS)
 
 
 def read_silver(spark: SparkSession, root: str, key: str = "country") -> DataFrame:
     """The stored silver table in field order; '' keys restored; empty with a warning if missing."""
-    path = f"{root}/silver"
-    if not _exists(spark, path):
-        warnings.warn(f"silver table at {path} is missing; reading it as empty", stacklevel=2)
+    runs = _complete(spark, f"{root}/silver")
+    if not runs:
+        warnings.warn(f"silver table at {root}/silver is missing; reading it as empty", stacklevel=2)
         return spark.createDataFrame([], record_schema())
-    df = spark.read.schema(record_schema()).option("pathGlobFilter", "*.parquet").parquet(path)
-    return df.withColumn(key, F.coalesce(F.col(key), F.lit(""))).select(*RECORD_FIELDS)
+    return _current_silver(spark, runs, root, key)
 
 
 def slice_silver(spark: SparkSession, root: str, value: str, key: str = "country") -> DataFrame:
-    """The stored rows of one key value, reading only that value's directory.
-
-    The filter is on the raw partition column, so it prunes directories; ''
-    lives in the default partition, which Spark reads back as NULL.
-    """
-    path = f"{root}/silver"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], record_schema())
-    df = spark.read.schema(record_schema()).option("pathGlobFilter", "*.parquet").parquet(path)
-    cond = F.col(key).isNull() if value == "" else F.col(key) == F.lit(value)
-    return df.where(cond).withColumn(key, F.coalesce(F.col(key), F.lit(""))).select(*RECORD_FIELDS)
+    """The stored rows of one key value, reading only that value's folders."""
+    runs = _complete(spark, f"{root}/silver")
+    return _current_silver(spark, runs, root, key, value) if runs else spark.createDataFrame([], record_schema())
 
 
 def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
@@ -137,23 +160,14 @@ def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
 
 def write_gold(counts: DataFrame, root: str) -> str:
     """Store counts as a new gold version; it becomes current only once complete."""
-    version = f"{root}/gold/version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"{root}/gold/version={_version()}"
     counts.write.parquet(version)
     return version
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete gold version (empty when none exists)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/gold")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return spark.createDataFrame([], gold_schema())
-    done = sorted(
-        s.getPath().toString()
-        for s in fs.listStatus(base)
-        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
+    done = _complete(spark, f"{root}/gold")
     if not done:
         return spark.createDataFrame([], gold_schema())
     return spark.read.schema(gold_schema()).parquet(done[-1])

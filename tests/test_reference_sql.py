@@ -26,6 +26,8 @@ CASES = [
     (directory.coordinate_quality, directory.COORDINATE_QUALITY_SQL),
     (directory.geo_grid_density, directory.GEO_GRID_DENSITY_SQL),
     (directory.city_centroids, directory.CITY_CENTROIDS_SQL),
+    (directory.conformed_counts, directory.CONFORMED_COUNTS_SQL),
+    (directory.map_positions, directory.MAP_POSITIONS_SQL),
     (directory.country_slice, directory.COUNTRY_SLICE_SQL),
     (snapshots.silver_clean, snapshots.SILVER_CLEAN_SQL),
     (snapshots.quarantine_bad_lines, snapshots.QUARANTINE_BAD_LINES_SQL),

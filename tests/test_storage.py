@@ -198,3 +198,29 @@ def test_current_table_upserts_by_id(spark, data_dir, tmp_path):
 
 def _multiset_cols(df):
     return Counter(map(tuple, df.collect()))
+
+
+def test_interrupted_publish_changes_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    storage.publish_silver(_rows(spark, ("1", "X"), ("2", "Y"), ("3", "")), root)
+    # A run that stopped after one of its countries: files, but no commit marker.
+    _rows(spark, ("9", "X")).write.partitionBy("country").parquet(f"{root}/silver/run=99999999T999999999999-stopped")
+    os.remove(f"{root}/silver/run=99999999T999999999999-stopped/_SUCCESS")
+    assert {r.id for r in storage.read_silver(spark, root).collect()} == {"1", "2", "3"}
+    storage.publish_silver(_rows(spark, ("4", "X"), ("5", "")), root)
+    assert {(r.id, r.country) for r in storage.read_silver(spark, root).collect()} == {("4", "X"), ("2", "Y"), ("5", "")}
+    assert [r.id for r in storage.slice_silver(spark, root, "").collect()] == ["5"]
+    assert [r.id for r in storage.slice_silver(spark, root, "X").collect()] == ["4"]
+
+
+def test_corrected_lines_leave_the_quarantine(spark, tmp_path):
+    day, root = dt.date(2026, 3, 29), str(tmp_path)
+    good = '{"id":"1","name":"n","brewery_type":"micro","country":"X"}'
+
+    def run(*records):
+        lines = spark.createDataFrame([(day, i, r) for i, r in enumerate(records)], "ingest_date DATE, line_id BIGINT, record STRING")
+        return layers.run_silver(spark, root, day, lines).bad_lines
+
+    assert run(good, "broken") == 1
+    assert run(good, good) == 0
+    assert spark.read.schema("line_id BIGINT, reason STRING, ingest_date DATE").parquet(f"{root}/quarantine").count() == 0
