@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayers.sinks import storage
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -155,22 +156,19 @@ def document_lengths(ids: np.ndarray, end_id: int, block: int = 1 << 20) -> np.n
 def token_counts(spark: SparkSession, path: str, end_id: int) -> DataFrame:
     """Count tokens per document in files of `write_token_files`: name (null if it had none), n_tokens.
 
-    Reads each file whole, so files should stay well below 2 GB; they are as
-    large as the input splits they were written from.
+    A task holds one file at a time. Files should stay well below 2 GB; they are
+    as large as the input splits they were written from. A folder to which no
+    documents were written has no counts.
     """
+    if not storage._exists(spark, f"{path}/stream=tokens"):
+        return spark.createDataFrame([], "name string, n_tokens long")
     end = np.array([end_id], "<u2").tobytes()
 
-    @F.pandas_udf("array<long>")
-    def counts(files: pd.Series) -> pd.Series:
-        return pd.Series([document_lengths(np.frombuffer(f, "<u2"), end_id) for f in files])
+    def files(stream: str, kind: str, read: Callable[[bytes], list]) -> DataFrame:
+        # Column batches would hold many whole files at once; this hands them over one by one.
+        found = spark.sparkContext.binaryFiles(f"{path}/stream={stream}")
+        return spark.createDataFrame(found.map(lambda f: (f[0].rsplit("/", 1)[-1], read(f[1]))), f"file string, {stream} array<{kind}>")
 
-    @F.pandas_udf("array<string>")
-    def names(files: pd.Series) -> pd.Series:
-        return pd.Series([[n.decode() or None for n in f.split(end)[:-1]] for f in files])
-
-    def files(stream: str, read) -> DataFrame:
-        found = spark.read.format("binaryFile").load(f"{path}/stream={stream}")
-        return found.select(F.element_at(F.split("path", "/"), -1).alias("file"), read("content").alias(stream))
-
-    both = files("tokens", counts).join(files("names", names), "file")
-    return both.select(F.inline(F.arrays_zip("names", "tokens"))).toDF("name", "n_tokens")
+    tokens = files("tokens", "long", lambda f: document_lengths(np.frombuffer(f, "<u2"), end_id).tolist())
+    names = files("names", "string", lambda f: [n.decode() or None for n in f.split(end)[:-1]])
+    return tokens.join(names, "file").select(F.inline(F.arrays_zip("names", "tokens"))).toDF("name", "n_tokens")

@@ -132,3 +132,10 @@ def test_packing_covers_all_ids_tightly(spark, tokenizer_file):
 def test_no_rows(spark, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.cut(docs, tokenizer_file)).count() == 0
+
+
+def test_no_documents_have_no_token_counts(spark, tmp_path, tokenizer_file):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    path = str(tmp_path / "none")
+    tokens.write_token_files(none, path, tokenizer_file, 49407)
+    assert tokens.token_counts(spark, path, 49407).count() == 0
