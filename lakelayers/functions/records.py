@@ -57,6 +57,13 @@ def one_value(text: Column) -> Column:
     return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
+def object_array(text: Column) -> Column:
+    """The elements of a text that is one JSON array of objects, as JSON texts; NULL for any other text."""
+    objects = F.from_json(text, "array<map<string,string>>", _STRICT)
+    good = one_value(text) & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
+    return F.when(good, F.from_json(text, "array<string>", _STRICT))
+
+
 def line_problem(line: Column | str, parsed: Column) -> Column:
     """NULL for a good line, else 'blank', 'malformed' or 'not_object'.
 

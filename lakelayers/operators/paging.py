@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.functions.records import object_array, one_value
+
 FETCH_KEYS = ("feed", "run_date")
 
 # Kinds of a chosen page, in the order a failing page is checked.
@@ -24,17 +26,15 @@ EMPTY, DATA = "empty", "data"
 
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Per response: its kind and number of records (no body in the output)."""
-    v = F.try_parse_json("body")
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    objects = F.forall(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
+    records = F.size(object_array(F.col("body")))
     kind = (
         F.when(F.col("status") != 200, STATUS)
-        .when(v.isNull(), MALFORMED)
-        .when(arr.isNull() | ~objects, NOT_ARRAY)
-        .when(F.size(arr) == 0, EMPTY)
-        .otherwise(DATA)
+        .when(records == 0, EMPTY)
+        .when(records > 0, DATA)
+        .when(F.col("body").isNull() | ~one_value(F.col("body")), MALFORMED)
+        .otherwise(NOT_ARRAY)
     )
-    n = F.when(kind == DATA, F.size(arr)).otherwise(0)
+    n = F.when(kind == DATA, records).otherwise(0)
     return pages.select(*FETCH_KEYS, "page", "response_id", "requested_at", kind.alias("kind"), n.alias("n"))
 
 
@@ -103,13 +103,13 @@ def data_pages(pages: DataFrame) -> DataFrame:
     return out.select(*FETCH_KEYS, (F.col("end_page") - 1).cast("int").alias("data_pages"))
 
 
-def landed_pages(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+def landed_pages(pages: DataFrame, outcomes: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """The chosen responses of successful fetches that carry records: feed, run_date, page, response_id.
 
     The outcome walk and the selection share one per-page choice plan, whose
     shuffle Spark reuses.
     """
-    chosen = choose_responses(classify_responses(pages))
+    chosen = choose_responses(classify_responses(pages)) if chosen is None else chosen
     outcomes = fetch_outcomes(pages, chosen) if outcomes is None else outcomes
     good = outcomes.where("ok").select(*FETCH_KEYS, "end_page")
     return (

@@ -34,7 +34,7 @@ from lakelayers.sources.tables import brewery_pages, silver_breweries, snapshot_
 
 @dataclass
 class BronzeReport:
-    run_date: dt.date | str
+    run_date: dt.date | str | None
     failed: list[tuple[str, int | None, str | None]] = field(default_factory=list)
 
 
@@ -56,16 +56,27 @@ def _failed(outcomes: DataFrame) -> list[tuple[str, int | None, str | None]]:
     return [(r.feed, r.bad_page, r.reason) for r in rows]
 
 
-def run_bronze(pages: DataFrame, root: str, run_date) -> BronzeReport:
-    """Land one run date: every successful fetch replaces its feed's lines of that day."""
-    day = _day(pages, run_date)
-    outcomes = paging.fetch_outcomes(day).persist()
+def run_bronze(pages: DataFrame, root: str, run_date=None) -> BronzeReport:
+    """Land one run date, or all: every successful fetch replaces its feed's lines of that day.
+
+    Failed fetches are stored below `failed_fetches`; those of a single day are
+    also reported and warned about.
+    """
+    day = pages if run_date is None else _day(pages, run_date)
+    report = BronzeReport(run_date)
+    # Small facts per page, so that bodies are read twice only: to judge and to land them.
+    chosen = paging.choose_responses(paging.classify_responses(day)).persist()
+    outcomes = paging.fetch_outcomes(day, chosen).persist()
     try:
-        report = BronzeReport(run_date, _failed(outcomes))
-        landed = paging.land_records(day, paging.landed_pages(day, outcomes))
+        failed = outcomes.where(~F.col("ok")).select("run_date", "feed", "bad_page", "reason")
+        failed.write.mode("overwrite").parquet(f"{root}/failed_fetches/of={run_date or 'all'}")
+        if run_date is not None:
+            report.failed = _failed(outcomes)
+        landed = paging.land_records(day, paging.landed_pages(day, outcomes, chosen))
         storage.write_snapshot(landed, root, outcomes.where("ok"))
     finally:
         outcomes.unpersist()
+        chosen.unpersist()
     for feed, page, reason in report.failed:
         warnings.warn(f"fetch of {feed} on {run_date} failed at page {page}: {reason}", stacklevel=2)
     return report
@@ -118,27 +129,31 @@ def run_silver(spark: SparkSession, root: str, run_date, lines: DataFrame | None
     day = lines.where(F.col("ingest_date") == F.lit(run_date).cast("date"))
     if day.isEmpty():
         raise FileNotFoundError(f"no raw snapshot lines for {run_date}")
+    report = SilverReport(run_date)
     # The day is parsed once and reused by the quarantine, the publish and the report.
     c = classify_lines(day).persist()
-    bad = c.where(F.col(PROBLEM).isNotNull()).select(
-        *[x for x in ("line_id", "feed", "page", "pos", "landed_at") if x in day.columns], "record", F.col(PROBLEM).alias("reason")
-    )
-    # The whole day is replaced, so lines that were corrected since leave the quarantine.
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine/ingest_date={run_date}")
-    typed = c.where(F.col(PROBLEM).isNull()).select(*[F.col(f"_parsed.{f}").alias(f) for f in RECORD_FIELDS])
-    deduped = typed.dropDuplicates(list(RECORD_FIELDS))
-    storage.publish_silver(clean(typed), root)
-    # Counts for the run report: one small aggregate over the day's lines.
-    report = SilverReport(run_date)
-    counts = c.agg(F.count_if(F.col(PROBLEM).isNotNull()).alias("bad")).first()
-    null_country = F.col("country").isNull() & F.col("name").isNotNull() & F.col("brewery_type").isNotNull()
-    report.bad_lines = int(counts["bad"] or 0)
-    report.null_country = int(deduped.agg(F.count_if(null_country).alias("n")).first()["n"] or 0)
-    report.published = True
-    c.unpersist()
+    try:
+        # The whole day is replaced, so lines that were corrected since leave the quarantine.
+        quarantined(c).write.mode("overwrite").parquet(f"{root}/quarantine/ingest_date={run_date}")
+        typed = c.where(F.col(PROBLEM).isNull()).select(*[F.col(f"_parsed.{f}").alias(f) for f in RECORD_FIELDS])
+        storage.publish_silver(clean(typed), root)
+        # Counts for the run report: two small aggregates over the day's lines.
+        report.bad_lines = c.where(F.col(PROBLEM).isNotNull()).count()
+        placeless = F.col("country").isNull() & F.col("name").isNotNull() & F.col("brewery_type").isNotNull()
+        report.null_country = typed.where(placeless).distinct().count()
+        report.published = True
+    finally:
+        c.unpersist()
     return report
 
 
+def quarantined(classified: DataFrame, *keep: str) -> DataFrame:
+    """Bad lines with `keep`, what identifies them and the reason; copies of one line_id count once."""
+    known = [x for x in (*keep, "line_id", "feed", "page", "pos", "landed_at") if x in classified.columns]
+    bad = classified.where(F.col(PROBLEM).isNotNull()).select(*known, "record", F.col(PROBLEM).alias("reason"))
+    return bad.dropDuplicates(["line_id"]) if "line_id" in known else bad
+
+
 def run_current(lines: DataFrame, root: str, run_date) -> None:
     """Upsert one day's versions into the id-keyed current table (reapplying a day changes nothing)."""
     from lakelayers.operators.versions import version_candidates

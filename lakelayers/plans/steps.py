@@ -15,7 +15,7 @@ from lakelayers.operators import paging
 from lakelayers.operators.aggregates import count_by, distinct_keys as keys_of, gold_counts, union_all
 from lakelayers.operators.cleaning import dedup, normalize, require, typed_records
 from lakelayers.plans.layers import run_gold
-from lakelayers.plans.snapshots import clean_day, day_lines
+from lakelayers.plans.snapshots import clean_by_day, clean_day, day_lines
 from lakelayers.schema import GOLD_KEYS, RECORD_FIELDS
 from lakelayers.sinks import storage
 from lakelayers.sources.tables import brewery_pages, silver_breweries, snapshot_lines
@@ -156,8 +156,8 @@ def union_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, base: str) -> DataFrame:
-    """The stored silver rows followed by the latest day's cleaned rows, columns aligned by name."""
-    cleaned = clean_day(day_lines(snapshot_lines(spark, base), None)).select(*reversed(RECORD_FIELDS))
+    """The stored silver rows followed by every day's cleaned rows, columns aligned by name."""
+    cleaned = clean_by_day(snapshot_lines(spark, base)).select(*reversed(RECORD_FIELDS))
     return union_all(silver_breweries(spark, base).select(*RECORD_FIELDS), cleaned)
 
 
@@ -210,5 +210,9 @@ SNAPSHOT_SCAN_SQL = f"SELECT ingest_date, feed, record FROM snapshot_lines WHERE
 AGGREGATE_SINK_SQL = COUNT_BY_LOCATION_SQL
 PARTITIONED_SINK_SQL = f"WITH {_CLEAN_LATEST} SELECT {_COLS} FROM kept_day WHERE country IS NOT NULL"
 DISTINCT_COUNTRIES_SQL = f"WITH {_CLEAN_LATEST} SELECT DISTINCT country FROM kept_day"
-UNION_BY_NAME_SQL = f"""WITH {_CLEAN_LATEST}
-SELECT {_COLS} FROM silver_breweries UNION ALL SELECT {_COLS} FROM kept_day WHERE country IS NOT NULL"""
+UNION_BY_NAME_SQL = f"""WITH good AS MATERIALIZED (SELECT * FROM snapshot_lines WHERE {_GOOD}),
+raw AS (SELECT DISTINCT ingest_date, {_FIELDS} FROM good),
+kept AS (SELECT * REPLACE (regexp_replace(phone, '[^0-9]', '', 'g') AS phone, trim(postal_code, ' ') AS postal_code,
+  CASE WHEN starts_with(website_url, 'http://') OR starts_with(website_url, 'https://') THEN website_url END AS website_url)
+  FROM raw WHERE name IS NOT NULL AND brewery_type IS NOT NULL AND country IS NOT NULL)
+SELECT {_COLS} FROM silver_breweries UNION ALL SELECT {_COLS} FROM kept"""

@@ -19,6 +19,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelayers.schema import RECORD_FIELDS, gold_schema, record_schema
 
@@ -158,19 +159,27 @@ def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
 # --- gold -------------------------------------------------------------------
 
 
-def write_gold(counts: DataFrame, root: str) -> str:
-    """Store counts as a new gold version; it becomes current only once complete."""
-    version = f"{root}/gold/version={_version()}"
-    counts.write.parquet(version)
+def write_version(table: DataFrame, path: str) -> str:
+    """Store a whole table as a new version below `path`; it becomes current only once complete."""
+    version = f"{path}/version={_version()}"
+    table.write.parquet(version)
     return version
 
 
+def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete version below `path` (empty when none exists)."""
+    done = _complete(spark, path)
+    return spark.read.schema(schema).parquet(done[-1]) if done else spark.createDataFrame([], schema)
+
+
+def write_gold(counts: DataFrame, root: str) -> str:
+    """Store counts as the new gold table."""
+    return write_version(counts, f"{root}/gold")
+
+
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete gold version (empty when none exists)."""
-    done = _complete(spark, f"{root}/gold")
-    if not done:
-        return spark.createDataFrame([], gold_schema())
-    return spark.read.schema(gold_schema()).parquet(done[-1])
+    """The current gold table."""
+    return read_version(spark, f"{root}/gold", gold_schema())
 
 
 # --- current directory (upsert by id) ------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakelayers.plans import analytics, directory, fetching, layers, snapshots, steps, versions
+from lakelayers.plans import analytics, directory, fetching, layers, restatements, snapshots, steps, stored, versions
 from lakelayers.testing import diff, duckdb_rows
 
 CASES = [
@@ -55,6 +55,14 @@ CASES = [
     (layers.stale_countries, layers.STALE_COUNTRIES_SQL),
     (snapshots.schema_drift_report, snapshots.SCHEMA_DRIFT_REPORT_SQL),
     (snapshots.type_drift_report, snapshots.TYPE_DRIFT_REPORT_SQL),
+    (stored.clean_day, snapshots.SILVER_CLEAN_SQL),
+    (stored.quarantine, snapshots.QUARANTINE_BAD_LINES_SQL),
+    (stored.replay, layers.SILVER_REPLAY_HISTORY_SQL),
+    (stored.count_locations, directory.GOLD_AGGREGATE_SQL),
+    (stored.country_slice, directory.COUNTRY_SLICE_SQL),
+    (stored.current_directory, versions.CURRENT_DIRECTORY_SQL),
+    (stored.upsert_by_id, versions.SILVER_UPSERT_BY_ID_SQL),
+    (restatements.late_restatements, restatements.LATE_RESTATEMENTS_SQL),
     (steps.snapshot_scan, steps.SNAPSHOT_SCAN_SQL),
     (steps.apply_schema, steps.APPLY_SCHEMA_SQL),
     (steps.parquet_scan, steps.PARQUET_SCAN_SQL),
