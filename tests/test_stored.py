@@ -32,8 +32,8 @@ def test_archive_layout_is_free_and_bad_files_are_reported(spark, tmp_path):
     with pytest.warns(UserWarning, match="6 archive files"):
         rows = archive.import_archive(spark, str(source), str(tmp_path / "out")).collect()
     assert sorted((r.ingest_date.day, r.name, r.phone) for r in rows) == [(1, "Café", "12"), (2, "Café", "12")]
-    listed = {r.path[-28:-21] for r in spark.read.parquet(str(tmp_path / "out/unreadable")).collect()}
-    assert len(listed) == 6
+    listed = {r.path.split("/")[-2] for r in spark.read.parquet(str(tmp_path / "out/unreadable")).collect()}
+    assert listed == {"04", "05", "06", "07", "08", "09"}
 
 
 def test_late_lines_rewrite_only_the_days_they_reach(spark, tmp_path):
