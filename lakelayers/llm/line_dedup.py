@@ -1,66 +1,113 @@
-"""Removing passages that repeat across documents, line by line.
-
-Only DataFrame functions are used. Windows are runs of lines with a given number
-of words; the smallest line hash of each window is its fingerprint. Equal
-passages hold equal windows and so select equal fingerprints, wherever they
-stand. Windows whose fingerprint occurs in one place only are dropped early.
+"""Removing passages that repeat across documents, word by word.
+
+Only DataFrame functions are used. A window is a run of `min_words` words, and
+every window belongs to the first marked word in it, which its words alone
+decide. Equal windows so carry equal marks, wherever in a line or text they
+stand. Neighbouring windows of one mark are kept as one span: spans whose mark
+occurs once are dropped early, equal spans are compared whole, and only where
+spans of one mark differ are their windows compared one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.llm.stored import store
 
 _DOC = ("id", "text_key")
+_AT = ("id", "text_key", "first", "last")
+_SPACE = " \t\n\x0b\f\r"
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)`, with the value computed once."""
+    return F.transform(F.array(value), then)[0]
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """For every line, the shortest run of lines from it and the shortest run up to it that have `min_words` words.
+def _words(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
-    Together they cover exactly the lines of all passages of at least that many
-    words. Lines without words belong to the passage around them.
+
+def _spans(words: Column, min_words: int) -> Column:
+    """Array of spans of windows: first and last (words where windows begin), mark and run (hashes).
+
+    A word is marked by its own hash. A window without a marked word among those
+    that count is a span of its own, so that no window is left out.
     """
-    lines = docs.select(*_DOC, F.posexplode(F.split("text", "\n", -1)).alias("line", "content")).select(
-        *_DOC, "line", F.xxhash64("content").alias("hash"), F.hash("content").alias("check"), F.regexp_count("content", F.lit("\\S+")).cast("long").alias("words")
-    )
-    lines = lines.where("words > 0").repartition(*_DOC).distinct()
-    doc = Window.partitionBy(*_DOC)
-    lines = lines.withColumn("stop", F.sum("words").over(doc.orderBy("line"))).withColumn("start", F.col("stop") - F.col("words"))
-
-    def run(frame) -> list:
-        return [
-            F.min("line").over(frame).alias("first"),
-            F.max("line").over(frame).alias("last"),
-            (F.max("stop").over(frame) - F.min("start").over(frame)).alias("words"),
-            F.min(F.struct("hash", "line")).over(frame).alias("least"),
-            F.xxhash64(F.collect_list("hash").over(frame)).alias("run"),
-            F.hash(F.collect_list("check").over(frame)).alias("run_check"),
-        ]
-
-    after = doc.orderBy("start").rangeBetween(0, min_words - 1)
-    up_to = doc.orderBy("stop").rangeBetween(1 - min_words, 0)
-    both = lines.select(*_DOC, F.struct(*run(after)).alias("after"), F.struct(*run(up_to)).alias("up_to"))
-    found = both.select(*_DOC, F.inline(F.array_distinct(F.array("after", "up_to")))).where(F.col("words") >= min_words)
-    place = F.xxhash64(*_DOC, "least.line").alias("place")
-    return found.select(*_DOC, "first", "last", F.col("least.hash").alias("fingerprint"), place, "run", "run_check")
+    gram, every = max(1, min_words // 6), max(2, min_words // 4)
+    reach = min_words - gram + 1
+    nothing = F.array().cast("array<int>")
+
+    def close(marked: Column, size: Column) -> Column:
+        def up_to(i: Column) -> Column:
+            before, at = F.coalesce(F.get(marked, i - 1), F.lit(-1)), F.coalesce(F.get(marked, i), size - gram + 1)
+            return F.concat(F.when(at - before > reach, F.sequence(before + 1, at - reach)).otherwise(nothing), F.array(at))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(marked)), up_to))
+
+    def span(words: Column, marks: Column, at: Column, i: Column) -> Column:
+        first, last = F.coalesce(F.get(marks, i - 1), F.lit(-1)) + 1, F.least(at, F.size(words) - min_words)
+        run = F.slice(words, first + 1, F.greatest(last - first + min_words, F.lit(0)))
+        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(words, at + 1, gram)).alias("mark"), F.xxhash64(run).alias("run"))
+
+    def of(words: Column) -> Column:
+        marked = F.filter(F.sequence(F.lit(0), F.size(words) - gram), lambda i: F.pmod(F.get(words, i), F.lit(every)) == 0)
+        marks = _let(marked, lambda m: close(m, F.size(words)))
+        return _let(marks, lambda m: F.transform(m, lambda at, i: span(words, m, at, i)))
+
+    return _let(words, lambda w: F.when(F.size(w) >= min_words, of(w)))
+
+
+def _copies(places: DataFrame, firsts: DataFrame, keys: list[str], min_words: int) -> DataFrame:
+    """The places after the first one of their key; `near` if they overlap that."""
+    later = places.join(firsts.where("place != latest"), keys).where(F.struct(*_AT) > F.col("place"))
+    same = F.struct(*_DOC) == F.struct("place.id", "place.text_key")
+    return later.select(*keys, *_DOC, "first", "last", (same & (F.col("first") < F.col("place.first") + min_words)).alias("near"))
+
+
+def _firsts(places: DataFrame, keys: list[str]) -> DataFrame:
+    return places.groupBy(*keys).agg(F.min(F.struct(*_AT)).alias("place"), F.max(F.struct(*_AT)).alias("latest"))
+
+
+def _by_doc(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_DOC).agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs")).select(F.struct(*_DOC).alias("of"), "runs")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs of lines that also stand earlier: id, text_key, first, last (lines from 0).
+    """Runs of words that also stand earlier: id, text_key, first, last (words from 0).
 
     `docs` has id, text_key and text. Earlier means a smaller id, then an earlier
-    line. Matches are extended as far as windows with an earlier copy adjoin.
+    word. A word is in a run if any `min_words` words around it stand earlier,
+    without overlap.
     """
-    windows = store(_windows(docs, min_words), "line-windows")
-    places = windows.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-    shared = store(places.where("a != b").select("fingerprint"), "shared-fingerprints")
-    matched = store(windows.join(shared, "fingerprint", "left_semi").drop("fingerprint", "place"), "matched-windows")
-    at = F.struct(*_DOC, "first")
-    origin = matched.groupBy("run", "run_check").agg(F.min(at).alias("origin"), F.max(at).alias("latest"))
-    origin = store(origin.where("origin != latest").drop("latest"), "first-places")
-    later = matched.join(origin, ["run", "run_check"]).where(at > F.col("origin")).select(*_DOC, "first", "last").distinct()
+    spans = docs.select(*_DOC, F.inline(_spans(_words(F.col("text")), min_words))).where("first <= last")
+    spans = store(spans, "spans")
+    shared = store(spans.groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
+    matched = store(spans.join(shared, "mark", "left_semi"), "matched-spans")
+
+    firsts = store(_firsts(matched, ["mark", "run"]), "first-spans")
+    copies = store(_copies(matched, firsts, ["mark", "run"], min_words), "copied-spans")
+
+    # The first of equal spans, and copies too near to it, may have windows in other spans of the mark.
+    mixed = store(firsts.groupBy("mark").count().where("count > 1").select("mark"), "mixed-marks")
+    alone = firsts.select("mark", "place.*").union(copies.where("near").select("mark", *_DOC, "first", "last"))
+    edges = store(_by_doc(alone.join(mixed, "mark", "left_semi")), "differing-spans")
+    texts = docs.select(F.struct(*_DOC).alias("doc"), "text").join(edges.hint("merge"), F.col("doc") == F.col("of"))
+
+    def windows(words: Column) -> Column:
+        def window(at: Column) -> Column:
+            return _let(F.slice(words, at + 1, min_words), lambda w: F.struct(at.alias("first"), at.alias("last"), F.xxhash64(w).alias("run"), F.hash(w).alias("check")))
+
+        return F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), window)))
+
+    single = store(texts.select("doc.*", F.inline(_let(_words(F.col("text")), windows))), "windows")
+    again = _copies(single, store(_firsts(single, ["run", "check"]).where("place != latest"), "first-windows"), ["run", "check"], min_words)
+    later = copies.drop("mark", "run").union(again.drop("run", "check")).where("NOT near")
+    later = later.select(*_DOC, "first", (F.col("last") + min_words - 1).alias("last"))
+
     doc = Window.partitionBy(*_DOC).orderBy("first", "last")
     reached = F.max("last").over(doc.rowsBetween(Window.unboundedPreceding, -1))
     later = later.withColumn("opens", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
@@ -73,24 +120,35 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """Delete every later copy of passages of at least `min_words` words in whole lines.
+    """Delete every later copy of passages of at least `min_words` words, also within lines.
 
     Returns all rows and columns, with the text cut and `removed_runs` added
-    (array of first and last line; null where nothing was removed). The first
-    copy of a passage, by id and line, always stays. Shorter repeated lines, such
-    as licence notes, stay too. A text that was said before in full becomes
-    empty; null texts stay null. Rows that repeat both id and text count as one.
+    (array of first and last word, from 0; null where nothing was removed). Words
+    are what stands between white space, and the white space after a removed word
+    goes with it. The first copy of a passage, by id and word, always stays;
+    a copy that overlaps it in the same text counts as part of it.
+    Shorter repeats, such as licence notes, stay too. A text that was said before
+    in full becomes empty; null texts stay null. Rows that repeat both id and text
+    count as one.
     """
     key = F.xxhash64(F.col(text_col))
     runs = repeated_runs(docs.select(F.col(id_col).alias("id"), key.alias("text_key"), F.col(text_col).alias("text")), min_words)
-    runs = runs.groupBy(*_DOC).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
-    runs = store(runs, "removed-runs").select(F.struct("id", "text_key").alias("of"), "runs")
-    kept = """array_join(flatten(transform(sequence(0, size(runs)), i -> slice(lines,
-        IF(i = 0, 0, runs[i - 1].last + 1) + 1,
-        IF(i = size(runs), size(lines), runs[i].first) - IF(i = 0, 0, runs[i - 1].last + 1)))), '\n')"""
+    runs = store(_by_doc(runs), "removed-runs")
     row = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_col).alias("id"), key.alias("text_key")).alias("doc"))
     # A merge join at every size: the list of removed runs grows with the documents.
-    joined = row.join(runs.hint("merge"), F.col("doc") == F.col("of"), "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(f"row.{text_col}", "\n", -1)))
-    text = F.when(F.col("runs").isNull(), F.col(f"row.{text_col}")).otherwise(F.expr(kept)).alias(text_col)
+    joined = row.join(runs.hint("merge"), F.col("doc") == F.col("of"), "left")
+
+    def kept(words: Column) -> Column:
+        def between(i: Column) -> Column:
+            begin = F.coalesce(F.get("runs", i - 1)["last"] + 1, F.lit(0))
+            return F.slice(words, begin + 1, F.coalesce(F.get("runs", i)["first"], F.size(words)) - begin)
+
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), between)), "")
+
+    old = F.col(f"row.{text_col}")
+    lead = F.regexp_extract(old, r"^\s*", 0)
+    # Words with the white space after them; what stands before the first word is put back, unless nothing is left.
+    words = F.split(F.ltrim(old, F.lit(_SPACE)), r"(?<=\s)(?=\S)", -1)
+    text = F.when(F.col("runs").isNull(), old).otherwise(_let(_let(words, kept), lambda k: F.when(k == "", k).otherwise(F.concat(lead, k)))).alias(text_col)
     others = [text if c == text_col else F.col(f"row.{c}") for c in docs.columns if c != "removed_runs"]
     return joined.select(*others, F.col("runs").alias("removed_runs"))

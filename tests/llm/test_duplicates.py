@@ -90,15 +90,14 @@ def test_blocks_never_miss_a_close_pair(count):
 
 
 def slow_repeats(rows, least):
-    """Lines of each text that lie in a run of at least `least` words standing earlier."""
+    """Words of each text that lie in a run of `least` words standing earlier, without overlap."""
     seen, cut = {}, defaultdict(set)
     for i, text in sorted(rows):
-        lines = [(n, s) for n, s in enumerate((text or "").split("\n")) if s.split()]
-        for a in range(len(lines)):
-            for b in range(a, len(lines)):
-                if sum(len(s.split()) for _, s in lines[a : b + 1]) >= least:
-                    if seen.setdefault(tuple(s for _, s in lines[a : b + 1]), (i, a)) != (i, a):
-                        cut[i] |= {n for n, _ in lines[a : b + 1]}
+        words = (text or "").split()
+        for a in range(len(words) - least + 1):
+            of, at = seen.setdefault(tuple(words[a : a + least]), (i, a))
+            if of != i or at + least <= a:
+                cut[i] |= set(range(a, a + least))
     return cut
 
 
@@ -107,15 +106,40 @@ def test_repeated_passages_match_every_run(spark):
     lines = [" ".join(f"l{k}" for _ in range(draw.randint(0, 6))) for k in range(12)]
     rows = [(i, "\n".join(draw.choices(lines, k=draw.randint(1, 14)))) for i in range(60)]
     rows += [(100, None), (101, ""), (102, "\n\n"), (103, rows[0][1])]
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(table(spark, rows), min_words=10).collect()}
-    cut = slow_repeats(rows, 10)
+    check_runs(spark, rows, 10)
+
+
+@pytest.mark.parametrize("least", [1, 10, 50])
+def test_repeated_passages_are_found_at_any_word(spark, least):
+    draw = random.Random(least)
+    words = [f"w{k}" for k in range(400)]
+    source = draw.choices(words, k=900)
+    rows = []
+    for i in range(80):
+        text = []
+        for _ in range(draw.randint(1, 4)):
+            at, size = draw.randrange(800), draw.randint(1, 3 * least)
+            text += [*draw.choices(words, k=draw.randint(0, 90)), *source[at : at + size]]
+        rows.append((i, "".join(w + draw.choice([" ", " ", "  ", "\n"]) for w in text)))
+    check_runs(spark, [*rows, (90, " x " * 130), (91, "\ty " * 130), (92, "p q r " * 60)], least)
+
+
+def check_runs(spark, rows, least):
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(table(spark, rows), min_words=least).collect()}
+    cut = slow_repeats(rows, least)
     assert len(got) == len(rows) and sum(map(len, cut.values())) > 50
     for i, text in rows:
-        kept = [s for n, s in enumerate((text or "").split("\n")) if n not in cut[i] and s.strip()]
-        assert [s for s in (got[i].text or "").split("\n") if s.strip()] == kept
+        assert (got[i].text or "").split() == [w for n, w in enumerate((text or "").split()) if n not in cut[i]]
         assert (got[i].removed_runs is None) == (not cut[i]) and (cut[i] or got[i].text == text)
 
 
+def test_a_passage_inside_a_line_is_cut(spark):
+    passage = " ".join(f"word{n}" for n in range(51))
+    rows = [(1, f"before {passage} after"), (2, f"other\nstart {passage} other end\nlast")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "other\nstart other end\nlast"}
+
+
 def test_passages_keep_short_lines_first_copies_and_null_ids(spark):
     long, note = "many words " * 30, "licensed to all"
     rows = [(None, f"a\n{long}\nb"), (1, f"{note}\n{long}\nc"), (2, f"{note}\nd"), (2, f"{note}\nd")]
