@@ -8,9 +8,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelayers.llm.stored import store
 from lakelayers.sinks import storage
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -153,15 +154,38 @@ def document_lengths(ids: np.ndarray, end_id: int, block: int = 1 << 20) -> np.n
     return np.concatenate([*found, [carried] if carried else []]).astype(np.int64)
 
 
+def read_pieces(spark: SparkSession, path: str, end_id: int, value: Column) -> DataFrame:
+    """`value` of every piece between separators: file, number (of the piece in its file, from 0), value.
+
+    Files are read in ranges, each by a task of its own, so they may have any size.
+    A piece belongs to the range in which it begins; the pieces of the ranges
+    before are summed up to number it.
+    """
+    end = np.array([end_id], "<u2").tobytes().decode("latin-1")
+    pieces = spark.read.option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
+    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    pieces = store(pieces.select(*place, F.monotonically_increasing_id().alias("at"), value.alias("value")), "pieces")
+    ranges = pieces.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("pieces"))
+    before = F.sum("pieces").over(Window.partitionBy("file").orderBy("start")) - F.col("pieces")
+    ranges = ranges.select("file", "start", (before - F.col("first")).alias("shift"))
+    return pieces.join(ranges, ["file", "start"]).select("file", (F.col("at") + F.col("shift")).alias("number"), "value")
+
+
 def token_counts(spark: SparkSession, path: str, end_id: int) -> DataFrame:
     """Count tokens per document in files of `write_token_files`: name (null if it had none), n_tokens.
 
-    A task holds one file at a time. Files should stay well below 2 GB; they are
-    as large as the input splits they were written from. A folder to which no
-    documents were written has no counts.
+    Files are read in ranges if the low byte of `end_id` is 255, as no id below
+    65,280 has that as its high byte and separators can't be mistaken. With other
+    separators a task holds one file at a time, which should stay well below 2 GB.
+    A folder to which no documents were written has no counts.
     """
     if not storage._exists(spark, f"{path}/stream=tokens"):
         return spark.createDataFrame([], "name string, n_tokens long")
+    if end_id % 256 == 255:
+        # The reader drops three bytes that look like a byte order mark from the start of a file.
+        tokens = read_pieces(spark, f"{path}/stream=tokens", end_id, F.expr("CAST((octet_length(value) + 3 * (octet_length(value) % 2)) DIV 2 AS LONG)"))
+        names = read_pieces(spark, f"{path}/stream=names", end_id, F.nullif("value", F.lit("")))
+        return names.withColumnRenamed("value", "name").join(tokens, ["file", "number"]).select("name", F.col("value").alias("n_tokens"))
     end = np.array([end_id], "<u2").tobytes()
 
     def files(stream: str, kind: str, read: Callable[[bytes], list]) -> DataFrame:

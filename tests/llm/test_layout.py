@@ -102,6 +102,34 @@ def test_token_files_count_every_document(spark, tmp_path, tokenizer_file):
     assert got == sorted((i if i != 3 else -1, len(x)) for i, x in enumerate(ids_of(tokenizer_file, ODD * 3, True)))
 
 
+def test_one_token_file_is_read_in_ranges(spark, tmp_path, tokenizer_file):
+    texts = [*ODD, *("one two three " * (n % 40) for n in range(900))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    path = str(tmp_path / "t")
+    tokens.write_token_files(docs, path, tokenizer_file, 49407)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "1001")
+        ranges = F.struct(F.spark_partition_id().alias("task"), F.octet_length("value").alias("bytes"))
+        pieces = tokens.read_pieces(spark, f"{path}/stream=tokens", 49407, ranges).collect()
+        got = {int(r.name): r.n_tokens for r in tokens.token_counts(spark, path, 49407).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [len(x) for x in ids_of(tokenizer_file, texts, True)]
+    assert len({r.value.task for r in pieces}) > 20
+    assert [r.value.bytes // 2 for r in sorted(pieces, key=lambda r: r.number)] == want
+    assert got == dict(enumerate(want))
+
+
+def test_token_files_with_any_separator(spark, tmp_path, tokenizer_file):
+    docs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(["a b", "", "one two three"])], "doc_id long, text string")
+    tokens.write_token_files(docs, str(tmp_path / "t"), tokenizer_file, 0)
+    got = {int(r.name): r.n_tokens for r in tokens.token_counts(spark, str(tmp_path / "t"), 0).collect()}
+    assert got == {i + 1: len(x) for i, x in enumerate(ids_of(tokenizer_file, ["a b", "", "one two three"], True))}
+
+
 def test_lengths_do_not_depend_on_blocks():
     stream = np.array([5, 5, 0, 0, 7, 7, 7, 7, 7, 0, 1, 0, 4, 4])
     assert all(tokens.document_lengths(stream, 0, block).tolist() == [2, 0, 5, 1, 2] for block in range(1, 20))
