@@ -31,10 +31,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    copies = store(groups.where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or any of those if it is repeated.
+
+    Rows are told apart by a stored key, as ids may be null or repeated.
+    """
+    keyed = store(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key")
+    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "row.text"), "place", shingle=4, max_bits=4)
+    copies = store(groups.where("place != component_id").select("place.key"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
