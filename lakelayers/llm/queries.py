@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import contamination, exact, line_dedup, packing, quality, sharding, simhash, tokens, toxicity, warc
+from lakelayers.llm import contamination, divergence, exact, language, line_dedup, packing, quality, sharding, simhash, tokens, toxicity, warc
 from lakelayers.llm.stored import store
 from lakelayers.sinks.storage import work_dir
 from lakelayers.sources.tables import read_table
@@ -121,9 +121,9 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """A third of the documents, by id, whose labels no model may learn from."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 3 == 1
+def held_out(doc_id: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """One of so many parts of the documents, by id, whose labels no model may learn from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts == part
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -131,3 +131,18 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").where(~held_out())
     scored = quality.score_quality(read_table(spark, base, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Find the language and its spans in all documents with a model fitted outside the held-out quarter."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    unseen = held_out(parts=4, part=2)
+    found = language.identify_languages(docs.select("doc_id", "text"), language.fit_languages(docs.where(~unseen)))
+    return found.select(
+        "doc_id", unseen.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"), F.col("language.spans").alias("spans")
+    )
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Which sources of each language differ most in wording, and the ten terms that set each one apart."""
+    return divergence.source_divergence(read_table(spark, base, "documents"), min_docs=10, top=10)
