@@ -171,22 +171,20 @@ def run_gold(spark: SparkSession, root: str) -> str:
 def replay_history(spark: SparkSession, lines: DataFrame, root: str) -> list[dt.date]:
     """Publish every snapshot day in ascending order onto the stored silver table.
 
-    A progress table records each published day; a restart continues with the
-    first day not in it. Returns the days published by this call.
+    All outstanding days are cleaned and stored in one job, then published one
+    after another. Each publish notes its day, so that a restart continues with the
+    first day that isn't published. Returns the days published by this call.
     """
-    progress = f"{root}/_replay_progress"
-    done = set()
-    if storage._exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
+    done = storage.silver_facts(spark, root).get("days", [])
     days = sorted(r[0] for r in lines.select("ingest_date").distinct().collect())
-    published = []
+    days = [d for d in days if str(d) not in done]
+    if not days:
+        return []
+    stored = storage.write_silver(clean_by_day(lines.where(F.col("ingest_date").isin(days))), root, run="ingest_date")
     for d in days:
-        if d in done:
-            continue
-        storage.publish_silver(clean(typed_records(lines.where(F.col("ingest_date") == F.lit(d)))), root)
-        spark.createDataFrame([(d,)], "ingest_date DATE").write.mode("append").parquet(progress)
-        published.append(d)
-    return published
+        done = [*done, str(d)]
+        storage.commit_silver(spark, root, stored.get(f"run_of={d}", {}), days=done)
+    return days
 
 
 def write_day_arrays(rows: DataFrame, days: DataFrame, root: str) -> None:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.scalars import date_path, digits_only, http_url_or_null, trim_spaces
-from lakelayers.operators import paging
 from lakelayers.operators.aggregates import count_by, distinct_keys as keys_of, gold_counts, union_all
 from lakelayers.operators.cleaning import dedup, normalize, require, typed_records
-from lakelayers.plans.layers import run_gold
+from lakelayers.plans.layers import run_bronze, run_gold
 from lakelayers.plans.snapshots import clean_by_day, clean_day, day_lines
 from lakelayers.schema import GOLD_KEYS, RECORD_FIELDS
 from lakelayers.sinks import storage
@@ -51,7 +50,7 @@ def parquet_scan(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
     """Land every successful fetch and read the stored raw snapshot back."""
     root = storage.work_dir(spark, "snapshot_sink")
-    storage.write_snapshot(paging.land_records(brewery_pages(spark, base)), root)
+    run_bronze(brewery_pages(spark, base), root)
     return storage.read_snapshot(spark, root).select("feed", F.col("ingest_date").alias("run_date"), "page", "pos", "record")
 
 
@@ -151,8 +150,10 @@ def order_by_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_pages(spark: SparkSession, base: str) -> DataFrame:
-    """The records of every successful fetch's pages appended in page order, repeats kept."""
-    return paging.land_records(brewery_pages(spark, base))
+    """The records of every successful fetch's pages appended, repeats kept: landed once, then read as one table."""
+    root = storage.work_dir(spark, "union_pages")
+    run_bronze(brewery_pages(spark, base), root)
+    return storage.read_snapshot(spark, root).select("feed", F.col("ingest_date").alias("run_date"), "page", "pos", "record")
 
 
 def union_by_name(spark: SparkSession, base: str) -> DataFrame:

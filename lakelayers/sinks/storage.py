@@ -1,14 +1,15 @@
 """Stored layout of the three layers, and the writes that keep it safe to rerun.
 
-- Bronze: Parquet partitioned by `ingest_date` and `feed`; a run replaces only
-  the (day, feed) partitions it lands, through dynamic partition overwrite, so
-  a failed feed keeps its earlier landing and nothing is visible before commit.
-- Silver: each run writes the countries it carries to a folder of its own, split
-  by `country`; readers take a country from its newest complete run. An empty
-  country is stored in Spark's default partition and read back as '' (a NULL
-  country is never stored).
+- Bronze: raw lines in parts by `ingest_date` and `feed`, with one list of current
+  parts a day. A landing replaces the feeds that it carries, and a day switches at
+  once; a failed feed keeps its earlier landing.
+- Silver: cleaned rows in parts by `country`. A run replaces the countries that it
+  carries, all at once. An empty country is stored in Spark's default partition and
+  read back as '' (a NULL country is never stored).
 - Gold: each run writes a new version folder; readers take the newest complete
   one, so a failed run leaves the previous table in place.
+
+Parts and their lists are described in `parts`.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import warnings
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.schema import RECORD_FIELDS, gold_schema, record_schema
+from lakelayers.sinks import parts
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+_LINES = "page INT, pos INT, record STRING, ingest_date DATE, feed STRING"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -56,11 +59,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-def _version() -> str:
-    """A folder name that sorts after those made earlier."""
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def _complete(spark: SparkSession, path: str) -> list[str]:
     """Folders directly below `path` whose write was committed, oldest first."""
     jvm = spark.sparkContext._jvm
@@ -78,10 +76,10 @@ def _complete(spark: SparkSession, path: str) -> list[str]:
 def write_snapshot(landed: DataFrame, root: str, fetches: DataFrame | None = None) -> None:
     """Store landed records (feed, run_date, page, pos, record) as raw snapshot lines.
 
-    Only the (ingest_date, feed) partitions present in `landed` are replaced, and
-    those of `fetches` (feed, run_date), which may have no records left. A row
-    without a record stands for each of them, so that an emptied feed loses its
-    earlier lines; readers skip it.
+    Only the feeds present in `landed` are replaced, day by day, and those of
+    `fetches` (feed, run_date), which may have no records left. A row without a
+    record stands for each of them, so that an emptied feed loses its earlier
+    lines; readers skip it.
     """
     out = landed.select(
         F.col("run_date").alias("ingest_date"), "feed", F.col("page").cast("int"), F.col("pos").cast("int"), "record"
@@ -89,66 +87,94 @@ def write_snapshot(landed: DataFrame, root: str, fetches: DataFrame | None = Non
     if fetches is not None:
         none = [F.lit(None).cast(t).alias(c) for c, t in (("page", "int"), ("pos", "int"), ("record", "string"))]
         out = out.unionByName(fetches.select(F.col("run_date").alias("ingest_date"), "feed", *none).distinct())
-    out = out.hint("rebalance", "ingest_date", "feed")
-    out.write.mode("overwrite").options(**_DYNAMIC).partitionBy("ingest_date", "feed").parquet(f"{root}/bronze")
+    for day, found in parts.write_parts(out, f"{root}/bronze", "ingest_date", "feed").items():
+        parts.commit(landed.sparkSession, f"{root}/bronze", found, scope=day)
 
 
 def read_snapshot(spark: SparkSession, root: str, run_date: str | dt.date | None = None) -> DataFrame:
     """Stored raw lines: ingest_date, feed, page, pos, record (one day when given)."""
     path = f"{root}/bronze"
-    schema = "page INT, pos INT, record STRING, ingest_date DATE, feed STRING"
-    if not _exists(spark, path):
-        lines = spark.createDataFrame([], schema)
-    else:
-        lines = spark.read.schema(schema).parquet(path)
-    lines = lines.where(F.col("record").isNotNull())
-    if run_date is not None:
-        lines = lines.where(F.col("ingest_date") == F.lit(run_date).cast("date"))
-    return lines.select("ingest_date", "feed", "page", "pos", "record")
+    days = parts.scopes(spark, path) if run_date is None else [f"ingest_date={run_date}"]
+    lines = parts.read_parts(spark, path, _LINES, [parts.current(spark, path, day) for day in days])
+    return lines.where(F.col("record").isNotNull()).select("ingest_date", "feed", "page", "pos", "record")
+
+
+def _latest_parts(spark: SparkSession, root: str, until: dt.date) -> dict[str, tuple[str, parts.Commit]]:
+    """By feed folder, the newest day up to `until` on which the feed landed, and that day's commit."""
+    found = {}
+    for day in parts.scopes(spark, f"{root}/bronze"):  # in order
+        if day <= f"ingest_date={until}":
+            listed = parts.current(spark, f"{root}/bronze", day)
+            found |= {feed: (day, listed) for feed in listed.parts}
+    return found
+
+
+def latest_snapshots(spark: SparkSession, root: str, until: dt.date) -> dict[str, dt.date]:
+    """The date of each feed's latest landed snapshot up to `until`, from the lists of parts alone."""
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    latest = _latest_parts(spark, root, until)
+    return {unescape(feed.split("=", 1)[1]): dt.date.fromisoformat(day.split("=", 1)[1]) for feed, (day, _) in latest.items()}
+
+
+def read_latest_snapshots(spark: SparkSession, root: str, until: dt.date) -> DataFrame:
+    """The raw lines of each feed's latest landed snapshot up to `until`; no other files are opened."""
+    chosen: dict[str, parts.Commit] = {}
+    for feed, (day, listed) in _latest_parts(spark, root, until).items():
+        mine = chosen.setdefault(day, parts.Commit({}, listed.sizes, {}))
+        mine.parts[feed] = listed.parts[feed]
+    lines = parts.read_parts(spark, f"{root}/bronze", _LINES, list(chosen.values()))
+    return lines.where(F.col("record").isNotNull()).select("ingest_date", "feed", "page", "pos", "record")
 
 
 # --- silver -----------------------------------------------------------------
 
 
-def publish_silver(cleaned: DataFrame, root: str, key: str = "country") -> None:
-    """Replace the rows of every `key` value present in `cleaned`; others stay.
+def write_silver(rows: DataFrame, root: str, key: str = "country", run: str | None = None) -> dict[str, dict[str, str]]:
+    """Store cleaned rows without publishing them yet; rows with a NULL key are left out.
 
-    Each publish writes a run folder of its own, split by key. Readers take each
-    key from the newest complete run that carries it, so all keys of a run switch
-    together and a failed run changes nothing. Rows with a NULL key are not
-    stored. A rebalance on the key spreads a hot country over several files.
+    The column `run` tells runs apart that are stored together. Returns the parts
+    of each, under `run_of=<value>`, for `commit_silver`.
     """
-    rows = cleaned.where(F.col(key).isNotNull()).select(*RECORD_FIELDS).hint("rebalance", key)
-    rows.write.partitionBy(key).parquet(f"{root}/silver/run={_version()}")
+    of = F.lit("one") if run is None else F.col(run).cast("string")
+    rows = rows.where(F.col(key).isNotNull()).select(*RECORD_FIELDS, of.alias("run_of"))
+    return parts.write_parts(rows, f"{root}/silver", "run_of", key)
 
 
-def _current_silver(spark: SparkSession, runs: list[str], root: str, key: str, value: str | None = None) -> DataFrame:
-    """Rows of the newest of `runs` per key; with `value`, only that key's folders are read."""
-    schema = record_schema().add("run", "string")
-    stored = spark.read.schema(schema).option("basePath", f"{root}/silver").option("pathGlobFilter", "*.parquet").parquet(*runs)
-    if value is not None:  # '' lives in the default partition, which is read back as NULL
-        stored = stored.where(F.col(key).isNull() if value == "" else F.col(key) == F.lit(value))
-    stored = stored.withColumn(key, F.coalesce(F.col(key), F.lit("")))
-    if len(runs) > 1:
-        # One row per stored key folder, which the file listing holds as well.
-        newest = stored.groupBy(key).agg(F.max("run").alias("run"))
-        stored = stored.join(F.broadcast(newest), [key, "run"], "left_semi")
-    return stored.select(*RECORD_FIELDS)
+def commit_silver(spark: SparkSession, root: str, found: dict[str, str], **facts: Any) -> None:
+    """Publish stored parts, noting facts about the run."""
+    parts.commit(spark, f"{root}/silver", found, **facts)
+
+
+def silver_facts(spark: SparkSession, root: str) -> dict[str, Any]:
+    """What the runs that made the current silver table noted."""
+    found = parts.current(spark, f"{root}/silver")
+    return found.facts if found else {}
+
+
+def publish_silver(cleaned: DataFrame, root: str, key: str = "country") -> None:
+    """Replace the rows of every `key` value present in `cleaned`; others stay.
+
+    All keys of a run switch together, and a failed run changes nothing. Rows with
+    a NULL key are not stored.
+    """
+    commit_silver(cleaned.sparkSession, root, write_silver(cleaned, root, key).get("run_of=one", {}))
 
 
 def read_silver(spark: SparkSession, root: str, key: str = "country") -> DataFrame:
     """The stored silver table in field order; '' keys restored; empty with a warning if missing."""
-    runs = _complete(spark, f"{root}/silver")
-    if not runs:
+    found = parts.current(spark, f"{root}/silver")
+    if found is None:
         warnings.warn(f"silver table at {root}/silver is missing; reading it as empty", stacklevel=2)
-        return spark.createDataFrame([], record_schema())
-    return _current_silver(spark, runs, root, key)
+    stored = parts.read_parts(spark, f"{root}/silver", record_schema(), [found])
+    # '' lives in the default partition, which is read back as NULL.
+    return stored.withColumn(key, F.coalesce(F.col(key), F.lit(""))).select(*RECORD_FIELDS)
 
 
 def slice_silver(spark: SparkSession, root: str, value: str, key: str = "country") -> DataFrame:
     """The stored rows of one key value, reading only that value's folders."""
-    runs = _complete(spark, f"{root}/silver")
-    return _current_silver(spark, runs, root, key, value) if runs else spark.createDataFrame([], record_schema())
+    stored = parts.read_parts(spark, f"{root}/silver", record_schema(), [parts.current(spark, f"{root}/silver")])
+    stored = stored.where(F.col(key).isNull() if value == "" else F.col(key) == F.lit(value))
+    return stored.withColumn(key, F.lit(value)).select(*RECORD_FIELDS)
 
 
 def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
@@ -156,12 +182,17 @@ def load_silver(table: DataFrame, root: str, key: str = "country") -> None:
     publish_silver(table, root, key)
 
 
+def compact_silver(spark: SparkSession, root: str, key: str = "country") -> None:
+    """Store the current table anew in one run folder, so that all earlier ones can be removed."""
+    load_silver(read_silver(spark, root, key), root, key)
+
+
 # --- gold -------------------------------------------------------------------
 
 
 def write_version(table: DataFrame, path: str) -> str:
     """Store a whole table as a new version below `path`; it becomes current only once complete."""
-    version = f"{path}/version={_version()}"
+    version = f"{path}/version={parts.version()}"
     table.write.parquet(version)
     return version
 
@@ -198,35 +229,27 @@ def upsert_current(versions: DataFrame, root: str, buckets: int = 64) -> None:
     """Merge per-id versions into the current table, rewriting only the buckets they touch.
 
     `versions` holds id, v (the version struct), k (struct of ingest_date and
-    line_id ordering versions), first_seen and last_seen. The table is split
-    into `buckets` by a hash of id; touched buckets are read, merged (the
-    version with the largest k wins, the seen-span widens), materialised with a
-    checkpoint, and replaced. Merging is a maximum, so applying the same
-    versions again, or days out of order, gives the same table.
+    line_id ordering versions), first_seen and last_seen. The table is split by a
+    hash of id into `buckets`; an existing table keeps the number it began with.
+    The version with the largest k wins and the seen-span widens. Merging is a
+    maximum, so applying the same versions again, or days out of order, gives the
+    same table.
     """
-    spark = versions.sparkSession
-    path = f"{root}/current"
-    incoming = versions.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    if _exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        existing = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-        merged = _merge_versions(existing.unionByName(incoming.select(*existing.columns)))
-    else:
-        merged = _merge_versions(incoming)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
-    # Materialised first: the buckets being replaced are also being read.
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").options(**_DYNAMIC).partitionBy("bucket").parquet(path)
+    spark, path = versions.sparkSession, f"{root}/current"
+    before = parts.current(spark, path)
+    buckets = before.facts["buckets"] if before else buckets
+    rows = incoming = versions.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    if before:
+        touched = {f"bucket={r[0]}" for r in incoming.select("bucket").distinct().collect()}
+        rows = parts.read_parts(spark, path, incoming.schema, [before], touched).select(*incoming.columns).unionByName(incoming)
+    found = parts.write_parts(_merge_versions(rows).withColumn("run_of", F.lit("one")), path, "run_of", "bucket")
+    parts.commit(spark, path, found.get("run_of=one", {}), buckets=buckets)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current table: one row per id with its version and first/last day seen."""
     from lakelayers.schema import VERSION_FIELDS
 
-    path = f"{root}/current"
-    if not _exists(spark, path):
-        cols = ", ".join(f"{f} STRING" for f in RECORD_FIELDS)
-        return spark.createDataFrame([], f"{cols}, first_seen DATE, last_seen DATE")
-    t = spark.read.parquet(path)
+    version = ", ".join(f"{f}: STRING" for f in VERSION_FIELDS)
+    t = parts.read_parts(spark, f"{root}/current", f"id STRING, v STRUCT<{version}>, first_seen DATE, last_seen DATE", [parts.current(spark, f"{root}/current")])
     return t.select("id", *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS], "first_seen", "last_seen")

@@ -25,6 +25,6 @@ def test_stray_files_are_ignored_by_the_silver_reader(spark, tmp_path):
     rows = spark.createDataFrame([tuple("1" if f == "id" else "X" if f == "country" else "n" for f in RECORD_FIELDS)],
                                  ", ".join(f"{f} STRING" for f in RECORD_FIELDS))
     storage.publish_silver(rows, root)
-    [folder] = (tmp_path / "silver").glob("run=*/country=X")
+    [folder] = (tmp_path / "silver").glob("run=*/*/country=X")
     (folder / "notes.txt").write_text("not a table", encoding="utf-8")
     assert storage.read_silver(spark, root).count() == 1
