@@ -57,6 +57,11 @@ def one_value(text: Column) -> Column:
     return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
+def array_elements(text: Column) -> Column:
+    """The elements of a text that is one JSON array, as JSON texts; NULL for any other text."""
+    return F.when(text.rlike(r"^[ \t\r\n]*\[") & one_value(text), F.from_json(text, "array<string>", _STRICT))
+
+
 def object_array(text: Column) -> Column:
     """The elements of a text that is one JSON array of objects, as JSON texts; NULL for any other text."""
     objects = F.from_json(text, "array<map<string,string>>", _STRICT)

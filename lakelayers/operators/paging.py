@@ -26,7 +26,9 @@ EMPTY, DATA = "empty", "data"
 
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Per response: its kind and number of records (no body in the output)."""
-    records = F.size(object_array(F.col("body")))
+    # A column of its own, so that each body is parsed once and not for every condition.
+    pages = pages.select(*FETCH_KEYS, "page", "response_id", "requested_at", "status", "body", F.size(object_array(F.col("body"))).alias("_records"))
+    records = F.col("_records")
     kind = (
         F.when(F.col("status") != 200, STATUS)
         .when(records == 0, EMPTY)

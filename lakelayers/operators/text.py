@@ -56,8 +56,3 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float = 0.8
         F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"
     )
     return pairs.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
-
-
-def min_prefix(threshold: float, n: int) -> int:
-    """Prefix length used for a set of size n (for tests)."""
-    return n - math.ceil(threshold * n - 1e-9) + 1

@@ -32,6 +32,10 @@ from lakelayers.sinks import storage
 from lakelayers.sources.tables import brewery_pages, silver_breweries, snapshot_lines
 
 
+#: Staged pages; feed and page name folders, whose types would be guessed otherwise.
+_STAGED = "run_date DATE, pos INT, record STRING, response_id BIGINT, feed STRING, page INT"
+
+
 @dataclass
 class BronzeReport:
     run_date: dt.date | str | None
@@ -98,7 +102,7 @@ def resume_bronze(pages: DataFrame, root: str, run_date, feeds_per_batch: int =
         report = BronzeReport(run_date, _failed(outcomes))
         chosen = todo = paging.landed_pages(day, outcomes).persist()
         if storage._exists(spark, staging):
-            staged = spark.read.parquet(staging).select("feed", "page", "response_id").distinct()
+            staged = spark.read.schema(_STAGED).parquet(staging).select("feed", "page", "response_id").distinct()
             todo = todo.join(staged, ["feed", "page", "response_id"], "left_anti")
         todo = todo.persist()
         feeds = sorted(r.feed for r in todo.select("feed").distinct().collect())
@@ -110,7 +114,7 @@ def resume_bronze(pages: DataFrame, root: str, run_date, feeds_per_batch: int =
             ).parquet(staging)
         todo.unpersist()
         if storage._exists(spark, staging):
-            staged = spark.read.parquet(staging).join(chosen, ["feed", "page", "response_id"], "left_semi")
+            staged = spark.read.schema(_STAGED).parquet(staging).join(chosen, ["feed", "page", "response_id"], "left_semi")
             storage.write_snapshot(staged.select(*LANDING_COLUMNS), root, outcomes.where("ok"))
         chosen.unpersist()
     finally:

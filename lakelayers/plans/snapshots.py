@@ -198,10 +198,8 @@ def type_drift_report(spark: SparkSession, base: str) -> DataFrame:
     maybe = F.col("record").rlike(f'"(?:{keys})"[ \\t\\r\\n]*:[ \\t\\r\\n]*[-0-9tf\\[{{]') | F.col(
         "record"
     ).contains("\\u")
-    v = F.try_parse_json("record")
-    kinds = F.array(
-        *[F.struct(F.lit(f).alias("field"), json_kind(F.try_variant_get(v, f"$.{f}", "variant")).alias("json_kind")) for f in RECORD_FIELDS]
-    )
+    v = F.from_json("record", ", ".join(f"{f} VARIANT" for f in RECORD_FIELDS))
+    kinds = F.array(*[F.struct(F.lit(f).alias("field"), json_kind(v[f]).alias("json_kind")) for f in RECORD_FIELDS])
     lines = _lines(spark, base)
     per_line = _good_once(lines.where(maybe), {"kinds": kinds})
     k = per_line.select(F.explode("kinds").alias("k")).where(F.col("k.json_kind").isin("number", "boolean", "array", "object"))
@@ -365,9 +363,11 @@ def approx_distinct_ids_by_state(spark: SparkSession, base: str, rsd: float = 0.
 
 
 def approx_distinct_phones_by_day(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cleaned phones per day; 0 for a day without phones."""
+    """HyperLogLog++ estimate of distinct cleaned phones per day; 0 for a day without phones or good lines."""
+    lines = _lines(spark, base)
     phone = F.when(F.col("phone") != "", F.col("phone"))
-    return clean_by_day(_lines(spark, base)).groupBy("ingest_date").agg(F.approx_count_distinct(phone, rsd).cast("double").alias("approx_phones"))
+    counts = clean_by_day(lines).groupBy("ingest_date").agg(F.approx_count_distinct(phone, rsd).cast("double").alias("approx_phones"))
+    return lines.select("ingest_date").distinct().join(counts, "ingest_date", "left").na.fill(0.0)
 
 
 def heavy_hitter_cities(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:

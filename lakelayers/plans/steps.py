@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayers.functions.records import array_elements
 from lakelayers.functions.scalars import date_path, digits_only, http_url_or_null, trim_spaces
 from lakelayers.operators.aggregates import count_by, distinct_keys as keys_of, gold_counts, union_all
 from lakelayers.operators.cleaning import dedup, normalize, require, typed_records
@@ -123,7 +124,7 @@ def json_records(spark: SparkSession, base: str) -> DataFrame:
     """Every element of every status-200 JSON-array page body, as JSON text with its place."""
     pages = brewery_pages(spark, base).where(F.col("status") == 200).dropDuplicates(["response_id"])
     return pages.select(
-        "response_id", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record")
+        "response_id", F.posexplode(array_elements(F.col("body"))).alias("pos", "record")
     ).select("response_id", (F.col("pos") + 1).alias("pos"), "record")
 
 
