@@ -4,26 +4,21 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.functions.records import object_array
 from lakelayers.plans.snapshots import clean_by_day
+from lakelayers.sources.json_arrays import read_arrays
 
+FILE = "breweries_data.json"
 
-def read_archive(spark: SparkSession, archive: str, name: str = "breweries_data.json") -> DataFrame:
-    """One row per file: path, ingest_date (from the path alone) and records.
 
-    `records` holds the elements as JSON texts, or NULL if the file is not one
-    JSON array of objects. A file is read whole by one task, as an array has no
-    points to split at.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", name).load(archive)
-    day = F.regexp_extract("path", r"(\d{4}/\d{2}/\d{2})/[^/]+$", 1)
-    return files.select("path", F.try_to_date(day, "yyyy/MM/dd").alias("ingest_date"), object_array(F.col("content").cast("string")).alias("records"))
+def _day_of(path: Column) -> Column:
+    """The date of the folders that a file lies in, from its path alone; NULL if they name none."""
+    return F.try_to_date(F.regexp_extract(path, r"(\d{4}/\d{2}/\d{2})/[^/]+$", 1), "yyyy/MM/dd")
 
 
-def empty_files(spark: SparkSession, archive: str, name: str = "breweries_data.json") -> list[str]:
+def empty_files(spark: SparkSession, archive: str, name: str = FILE) -> list[str]:
     """Paths of files without a byte, which Spark's scans pass over. There is one file a day at most."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive}/*/*/*/{name}")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
@@ -36,13 +31,13 @@ def import_archive(spark: SparkSession, archive: str, root: str) -> DataFrame:
     Files that can't be read, or lie in no dated folder, are stored below
     `unreadable` and counted in a warning; the other days keep their rows.
     """
-    files = read_archive(spark, archive)
-    usable = F.col("records").isNotNull() & F.col("ingest_date").isNotNull()
+    records, broken = read_arrays(spark, archive, FILE)
     empty = spark.createDataFrame([(p,) for p in empty_files(spark, archive)], "path STRING")
-    files.where(~usable).select("path").union(empty).distinct().write.parquet(f"{root}/unreadable")
+    undated = records.where(_day_of(F.col("path")).isNull()).select("path")
+    broken.union(undated).union(empty).distinct().write.parquet(f"{root}/unreadable")
     bad = spark.read.schema("path STRING").parquet(f"{root}/unreadable")
     if n := bad.count():
         warnings.warn(f"{n} archive files are unreadable, such as {bad.first()['path']}; all are listed in {root}/unreadable", stacklevel=2)
-    rows = clean_by_day(files.where(usable).select("ingest_date", F.explode("records").alias("record")))
+    rows = clean_by_day(records.select(_day_of(F.col("path")).alias("ingest_date"), "record").where("ingest_date IS NOT NULL"))
     rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{root}/days")
     return spark.read.schema(rows.schema).parquet(f"{root}/days").select(*rows.columns)
