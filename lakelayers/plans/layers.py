@@ -167,9 +167,15 @@ def run_current(lines: DataFrame, root: str, run_date) -> None:
 
 
 def run_gold(spark: SparkSession, root: str) -> str:
-    """Recount the stored silver table into a new gold version (empty silver gives empty gold)."""
-    silver = storage.read_silver(spark, root)
-    return storage.write_gold(gold_counts(silver), root)
+    """Bring the counts up to the stored silver table, as a new gold version (empty silver gives empty gold).
+
+    Countries that no run has replaced since the last count keep their counts, and
+    their rows aren't read. The first count, or one after a compaction, covers all.
+    """
+    kept, changed, counted = storage.split_for_gold(spark, root)
+    version = storage.write_gold(gold_counts(changed).unionByName(kept), root)
+    storage.note_gold(spark, root, version, counted)
+    return version
 
 
 def replay_history(spark: SparkSession, lines: DataFrame, root: str) -> list[dt.date]:

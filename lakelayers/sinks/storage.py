@@ -213,6 +213,28 @@ def read_gold(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, f"{root}/gold", gold_schema())
 
 
+def split_for_gold(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """The counts that still hold, the silver rows of all countries replaced since, and the silver parts that both cover."""
+    silver, basis = parts.current(spark, f"{root}/silver"), parts.current(spark, f"{root}/gold_basis")
+    none = spark.createDataFrame([], gold_schema())
+    if not silver:
+        return none, read_silver(spark, root), {}
+    same = {name for name, place in basis.facts["silver"].items() if silver.parts.get(name) == place} if basis else set()
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    values = [unescape(name.split("=", 1)[1]) for name in same]
+    values = ["" if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values]
+    # The counts are those that were noted, even if a later count stopped before its note.
+    kept = spark.read.schema(gold_schema()).parquet(f"{root}/gold/{basis.facts['gold']}").where(F.col("country").isin(values)) if same else none
+    changed = parts.read_parts(spark, f"{root}/silver", record_schema(), [silver], set(silver.parts) - same)
+    return kept, changed.withColumn("country", F.coalesce("country", F.lit(""))).select(*RECORD_FIELDS), silver.parts
+
+
+def note_gold(spark: SparkSession, root: str, version: str, counted: dict[str, str]) -> None:
+    """Note which silver parts a gold version counts."""
+    if counted:
+        parts.commit(spark, f"{root}/gold_basis", {}, silver=counted, gold=version.rsplit("/", 1)[1])
+
+
 # --- current directory (upsert by id) ------------------------------------------
 
 

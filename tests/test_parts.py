@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from lakelayers.sinks import parts, storage
+from lakelayers.plans import layers
 from lakelayers.schema import RECORD_FIELDS, record_schema
+from lakelayers.sinks import parts, storage
 
 
 def rows(spark, **ids):
@@ -62,3 +63,19 @@ def test_current_table_keeps_its_number_of_buckets(spark, tmp_path):
     storage.upsert_current(day(2), str(tmp_path), buckets=7)
     found = storage.read_current(spark, str(tmp_path)).collect()
     assert len(found) == 20 and {(r.name, r.first_seen.day, r.last_seen.day) for r in found} == {("n2", 1, 2)}
+
+
+def test_gold_recounts_changed_countries_only(spark, tmp_path):
+    root = str(tmp_path)
+    gold = lambda: {(r.country, r.brewery_count) for r in storage.read_gold(spark, root).collect()}
+    storage.load_silver(rows(spark, X="1", Y="2", **{"a/b": "3", "": "4"}).union(rows(spark, Y="5")), root)
+    layers.run_gold(spark, root)
+    assert gold() == {("X", 1), ("Y", 2), ("a/b", 1), ("", 1)}
+    # Without their files, countries that haven't changed can't be counted again.
+    for file in tmp_path.glob("silver/run=*/*/country=[!X]*/*.parquet"):
+        file.write_text("unreadable")
+    storage.publish_silver(rows(spark, X="6", Z="7").union(rows(spark, X="8")), root)
+    layers.run_gold(spark, root)
+    assert gold() == {("X", 2), ("Y", 2), ("Z", 1), ("a/b", 1), ("", 1)}
+    layers.run_gold(spark, root)
+    assert gold() == {("X", 2), ("Y", 2), ("Z", 1), ("a/b", 1), ("", 1)}
