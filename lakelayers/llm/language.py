@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.llm.stored import store
@@ -190,16 +191,17 @@ def _count_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_languages(
     docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", max_texts: int = 4000, max_words: int = 50_000
 ) -> LanguageModel:
-    """Learn from up to `max_texts` texts of each language, drawn by a hash of the id.
+    """Learn from about `max_texts` texts of each language, drawn by a hash of id and text, or all if there are fewer.
 
     Rows with a null language or text are left out. The model holds the `max_words`
     most frequent words and a fixed number of word parts, so it fits in every task.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     known = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string"), text_col).alias("draw"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = known.select("lang", "draw").withColumn("turn", turn).where(F.col("turn") <= max_texts).groupBy("lang").agg(F.max("draw").alias("last"))
-    sample = known.join(drawn, "lang").where("draw <= last").select("lang", "text")
+    sizes = known.groupBy("lang").count().collect()
+    # A draw is uniform, so a share of its range holds about that share of the texts; texts are never shuffled.
+    chosen = [(F.col("lang") == r["lang"]) & (F.col("draw") / 2.0**64 + 0.5 <= max_texts / r["count"]) for r in sizes]
+    sample = known.where(reduce(or_, chosen, F.lit(False))).select("lang", "text")
     counts = sample.mapInPandas(_count_parts, "lang string, kind int, part long, n long").groupBy("lang", "kind", "part").agg(F.sum("n").alias("n"))
     counts = store(counts, "language-counts")
     frequent = counts.where(F.col("kind") == WHOLE).groupBy("part").agg(F.sum("n").alias("all")).where("all >= 3").orderBy(F.desc("all"), "part").limit(max_words)
