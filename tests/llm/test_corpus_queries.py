@@ -18,4 +18,5 @@ def test_languages_and_audit_return_their_columns(spark, tmp_path):
         assert r.lang_pred == {60: "und", 61: "en"}.get(r.doc_id, rows[r.doc_id][2])
     audit = queries.source_audit(spark, str(tmp_path))
     assert dict(audit.dtypes) == {"lang": "string", "source": "string", "part": "string", "item": "string", "value": "bigint", "rank": "int"}
-    assert {r.lang for r in audit.collect()} == {"", "en", "fr"}
+    # The text without a language is alone in its group: no other source, and no frequent term.
+    assert {r.lang for r in audit.collect()} == {"en", "fr"}
