@@ -31,32 +31,46 @@ def _words(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
 
+def _minima(keys: Column, width: int, seen: int = 1) -> Column:
+    """The smallest of every `width` neighbours, from those of 2, 4, 8, ... neighbours; the last ones see fewer."""
+    if seen >= width:
+        return keys
+    step = min(seen, width - seen)
+    wider = _let(keys, lambda k: F.zip_with(k, F.slice(k, step + 1, F.size(k)), lambda a, b: F.least(a, b)))
+    return _minima(wider, width, seen + step)
+
+
 def _spans(words: Column, min_words: int) -> Column:
     """Array of spans of windows: first and last (words where windows begin), mark and run (hashes).
 
-    A word is marked by its own hash. A window without a marked word among those
-    that count is a span of its own, so that no window is left out.
+    A window's fingerprint is the smallest of the short word runs in it, by the hash
+    of a run's first two words, then by place. Neighbouring windows share most of theirs.
     """
-    gram, every = max(1, min_words // 6), max(2, min_words // 4)
-    reach = min_words - gram + 1
-    nothing = F.array().cast("array<int>")
+    gram = max(1, min_words // 6)
+    width = min_words - gram + 1
+
+    def key(words: Column) -> Callable[[Column, Column], Column]:
+        return lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1) if gram > 1 else w).cast("long"), 32).bitwiseOR(i.cast("long"))
 
-    def close(marked: Column, size: Column) -> Column:
-        def up_to(i: Column) -> Column:
-            before, at = F.coalesce(F.get(marked, i - 1), F.lit(-1)), F.coalesce(F.get(marked, i), size - gram + 1)
-            return F.concat(F.when(at - before > reach, F.sequence(before + 1, at - reach)).otherwise(nothing), F.array(at))
+    def place(key: Column) -> Column:
+        return key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(marked)), up_to))
+    def begin(keys: Column, i: Column) -> Column:
+        """A smaller key takes over where it enters the window, a larger one when the last has left."""
+        old, new = F.get(keys, i - 1), F.get(keys, i)
+        return F.when(i == 0, 0).when(new < old, place(new) - width + 1).otherwise(place(old) + 1)
 
-    def span(words: Column, marks: Column, at: Column, i: Column) -> Column:
-        first, last = F.coalesce(F.get(marks, i - 1), F.lit(-1)) + 1, F.least(at, F.size(words) - min_words)
-        run = F.slice(words, first + 1, F.greatest(last - first + min_words, F.lit(0)))
-        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(words, at + 1, gram)).alias("mark"), F.xxhash64(run).alias("run"))
+    def span(words: Column, keys: Column, i: Column) -> Column:
+        first, last = begin(keys, i), F.when(i + 1 < F.size(keys), begin(keys, i + 1) - 1).otherwise(F.size(words) - min_words)
+        mark = F.xxhash64(F.slice(words, place(F.get(keys, i)) + 1, gram))
+        return _let(F.struct(first.alias("first"), last.alias("last")), lambda s: F.struct(
+            s["first"].alias("first"), s["last"].alias("last"), mark.alias("mark"),
+            F.xxhash64(F.slice(words, s["first"] + 1, s["last"] - s["first"] + min_words)).alias("run"),
+        ))
 
     def of(words: Column) -> Column:
-        marked = F.filter(F.sequence(F.lit(0), F.size(words) - gram), lambda i: F.pmod(F.get(words, i), F.lit(every)) == 0)
-        marks = _let(marked, lambda m: close(m, F.size(words)))
-        return _let(marks, lambda m: F.transform(m, lambda at, i: span(words, m, at, i)))
+        smallest = F.slice(_minima(F.transform(words, key(words)), width), 1, F.size(words) - min_words + 1)
+        return _let(F.array_distinct(smallest), lambda keys: F.transform(keys, lambda _, i: span(words, keys, i)))
 
     return _let(words, lambda w: F.when(F.size(w) >= min_words, of(w)))
 
