@@ -1,11 +1,12 @@
 """Removing passages that repeat across documents, word by word.
 
-Only DataFrame functions are used. A window is a run of `min_words` words, and
-every window belongs to the first marked word in it, which its words alone
-decide. Equal windows so carry equal marks, wherever in a line or text they
-stand. Neighbouring windows of one mark are kept as one span: spans whose mark
-occurs once are dropped early, equal spans are compared whole, and only where
-spans of one mark differ are their windows compared one by one.
+Only DataFrame functions are used. Texts are winnowed: a window is a run of
+`min_words` words, its fingerprint the smallest hash in it, and equal windows so
+have equal fingerprints, wherever in a line or text they stand. Fingerprints that
+occur once are dropped. The places of the others are joined, and each match is
+extended both ways over all windows that share the fingerprint, its span: equal
+spans are compared whole, and only where spans differ are their windows compared
+one by one.
 """
 
 from __future__ import annotations
@@ -44,13 +45,13 @@ def _spans(words: Column, min_words: int) -> Column:
     """Array of spans of windows: first and last (words where windows begin), mark and run (hashes).
 
     A window's fingerprint is the smallest of the short word runs in it, by the hash
-    of a run's first two words, then by place. Neighbouring windows share most of theirs.
+    of a run's first word, then by place. Neighbouring windows mostly share theirs.
     """
     gram = max(1, min_words // 6)
     width = min_words - gram + 1
 
-    def key(words: Column) -> Callable[[Column, Column], Column]:
-        return lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1) if gram > 1 else w).cast("long"), 32).bitwiseOR(i.cast("long"))
+    def key(word: Column, i: Column) -> Column:
+        return word.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long"))
 
     def place(key: Column) -> Column:
         return key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
@@ -69,7 +70,7 @@ def _spans(words: Column, min_words: int) -> Column:
         ))
 
     def of(words: Column) -> Column:
-        smallest = F.slice(_minima(F.transform(words, key(words)), width), 1, F.size(words) - min_words + 1)
+        smallest = F.slice(_minima(F.transform(words, key), width), 1, F.size(words) - min_words + 1)
         return _let(F.array_distinct(smallest), lambda keys: F.transform(keys, lambda _, i: span(words, keys, i)))
 
     return _let(words, lambda w: F.when(F.size(w) >= min_words, of(w)))
@@ -97,8 +98,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     word. A word is in a run if any `min_words` words around it stand earlier,
     without overlap.
     """
-    spans = docs.select(*_DOC, F.inline(_spans(_words(F.col("text")), min_words))).where("first <= last")
-    spans = store(spans, "spans")
+    spans = store(docs.select(*_DOC, F.inline(_spans(_words(F.col("text")), min_words))), "spans")
     shared = store(spans.groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
     matched = store(spans.join(shared, "mark", "left_semi"), "matched-spans")
 
