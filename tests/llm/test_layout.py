@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 
@@ -63,7 +64,7 @@ def test_positions_have_no_gaps(spark, tmp_path):
 
 
 def test_archive_round_trip(spark, tmp_path):
-    payloads = [b"", None, b"x", b"x", bytes(range(256)) * 300, b"a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40, b"WARC/1.1\r\n", b"0\r\n\r\n", bytes(range(256)) * 300]
+    payloads = [b"", None, b"x", b"x", bytes(range(256)) * 300, b"a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40, b"WARC/1.1\r\n" * 3, b"WARC/1." * 3, b"0\r\n\r\n", bytes(range(256)) * 300]
     rows = [(f"<urn:p:{i}>", i, None if i % 3 else f"http://h/{i}", p) for i, p in enumerate(payloads)]
     pages = spark.createDataFrame(rows, "record_id string, order int, uri string, payload binary")
     warc.write_archive(pages, str(tmp_path / "a"), segment_bytes=1000)
@@ -79,12 +80,40 @@ def test_archive_round_trip(spark, tmp_path):
 
 
 def test_missing_segment_is_noticed(spark, tmp_path):
-    parts = warc.response_records("<urn:p:1>", None, b"z" * 5000, 1000)
+    parts = warc.response_records("<urn:p:1>", None, b"z" * 5000, 1000, "2026-03-01T00:00:00Z")
     lines = spark.createDataFrame([(p,) for i, p in enumerate(parts) if i != 2], "r binary").select(F.col("r").cast("string"))
     lines.coalesce(1).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(str(tmp_path / "a"))
     assert [r.complete for r in warc.read_archive(spark, str(tmp_path / "a")).collect()] == [False]
 
 
+def test_records_carry_the_mandatory_headers(spark, tmp_path):
+    rows = [("<urn:p:1>", 1, "http://h/1", b"x"), ("<urn:p:2>", 2, "http://h/2", b"x"), ("<urn:p:3>", 3, None, b"y" * 900)]
+    pages = spark.createDataFrame(rows, "record_id string, order int, uri string, payload binary")
+    warc.write_archive(pages, str(tmp_path / "a"), segment_bytes=500, date="2026-03-01T12:00:00Z")
+    text = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "a").glob("*.gz"))
+    heads = [r.split(b"\r\n\r\n")[0] for r in text.split(b"WARC/1.1\r\n")[1:]]
+    assert len(heads) == 4
+    for head in heads:
+        assert all(name in head for name in (b"WARC-Record-ID: <", b"WARC-Type: ", b"WARC-Date: 2026-03-01T12:00:00Z", b"Content-Length: "))
+        assert (b"WARC-Profile: " in head) == (b"WARC-Type: revisit" in head)
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """A made-up WARC/1.0 file: records compressed apart, header names in any case, no digests, the last record cut off."""
+    page = b"HTTP/1.1 200 OK\r\ncontent-length:5\r\n\r\nhello"
+    records = [("warcinfo", b"software: x\r\n"), ("response", page), ("request", b"GET / HTTP/1.1\r\n\r\n"), ("response", page.replace(b"5", b"none"))]
+    head = "WARC/1.0\r\nwarc-type:{}\r\nWARC-Record-Id: <urn:r:{}>\r\nCONTENT-LENGTH: {}\r\n\r\n"
+    parts = [head.format(kind, i, len(block)).encode() + block + b"\r\n\r\n" for i, (kind, block) in enumerate(records)]
+    parts.append(head.format("resource", 4, 100).encode() + b"short")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    got = sorted(warc.read_archive(spark, str(tmp_path)).collect(), key=lambda r: r.record_id)
+    assert [(r.record_type, bytes(r.payload), r.complete) for r in got] == [
+        ("warcinfo", records[0][1], True), ("response", b"hello", True), ("request", records[2][1], True), ("response", b"hello", True),
+        ("resource", b"short", False),
+    ]
+    assert got[1].payload_digest == warc.payload_digest(b"hello")
+
+
 @pytest.mark.parametrize("literal", [False, True])
 def test_ids_equal_those_of_whole_texts(tokenizer_file, literal, data_dir):
     import pyarrow.parquet as pq
