@@ -78,13 +78,13 @@ def _spans(words: Column, min_words: int) -> Column:
 
 def _copies(places: DataFrame, firsts: DataFrame, keys: list[str], min_words: int) -> DataFrame:
     """The places after the first one of their key; `near` if they overlap that."""
-    later = places.join(firsts.where("place != latest"), keys).where(F.struct(*_AT) > F.col("place"))
+    later = places.join(firsts.where("places > 1"), keys).where(F.struct(*_AT) > F.col("place"))
     same = F.struct(*_DOC) == F.struct("place.id", "place.text_key")
     return later.select(*keys, *_DOC, "first", "last", (same & (F.col("first") < F.col("place.first") + min_words)).alias("near"))
 
 
 def _firsts(places: DataFrame, keys: list[str]) -> DataFrame:
-    return places.groupBy(*keys).agg(F.min(F.struct(*_AT)).alias("place"), F.max(F.struct(*_AT)).alias("latest"))
+    return places.groupBy(*keys).agg(F.min(F.struct(*_AT)).alias("place"), F.count(F.lit(1)).alias("places"))
 
 
 def _by_doc(runs: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), window)))
 
     single = store(texts.select("doc.*", F.inline(_let(_words(F.col("text")), windows))), "windows")
-    again = _copies(single, store(_firsts(single, ["run", "check"]).where("place != latest"), "first-windows"), ["run", "check"], min_words)
+    again = _copies(single, store(_firsts(single, ["run", "check"]).where("places > 1"), "first-windows"), ["run", "check"], min_words)
     later = copies.drop("mark", "run").union(again.drop("run", "check")).where("NOT near")
     later = later.select(*_DOC, "first", (F.col("last") + min_words - 1).alias("last"))
 
