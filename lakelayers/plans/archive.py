@@ -7,11 +7,15 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.plans.snapshots import clean_by_day
+from lakelayers.operators.cleaning import clean, typed_records
+from lakelayers.schema import RECORD_FIELDS
 from lakelayers.sources.json_arrays import read_arrays
 
 FILE = "breweries_data.json"
 
+# Each day is cleaned and stored in this many shares, so that no task holds a whole day.
+SHARES = 16
+
 
 def _day_of(path: Column) -> Column:
     """The date of the folders that a file lies in, from its path alone; NULL if they name none."""
@@ -38,6 +42,10 @@ def import_archive(spark: SparkSession, archive: str, root: str) -> DataFrame:
     bad = spark.read.schema("path STRING").parquet(f"{root}/unreadable")
     if n := bad.count():
         warnings.warn(f"{n} archive files are unreadable, such as {bad.first()['path']}; all are listed in {root}/unreadable", stacklevel=2)
-    rows = clean_by_day(records.select(_day_of(F.col("path")).alias("ingest_date"), "record").where("ingest_date IS NOT NULL"))
-    rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{root}/days")
+    lines = records.select(_day_of(F.col("path")).alias("ingest_date"), "record").where("ingest_date IS NOT NULL")
+    # Equal records of a day fall into one share, so a single shuffle serves their removal and the files by day.
+    share = F.pmod(F.xxhash64(*RECORD_FIELDS), F.lit(SHARES)).alias("_share")
+    rows = typed_records(lines, ["ingest_date"]).select("*", share).repartition("ingest_date", "_share")
+    rows = clean(rows, by=["ingest_date", "_share"]).drop("_share")
+    rows.write.partitionBy("ingest_date").parquet(f"{root}/days")
     return spark.read.schema(rows.schema).parquet(f"{root}/days").select(*rows.columns)

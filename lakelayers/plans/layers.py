@@ -206,24 +206,12 @@ def write_day_arrays(rows: DataFrame, days: DataFrame, root: str) -> None:
     over the day's file. `days` without records get an empty array.
     """
     spark = rows.sparkSession
-    w = F.row_number().over(Window.partitionBy("ingest_date").orderBy("record"))
-    body = rows.select("ingest_date", F.lit(1).alias("part"), w.alias("seq"), "record")
-    body = body.select(
-        "ingest_date", "part", "seq", F.concat(F.when(F.col("seq") > 1, F.lit(",")).otherwise(F.lit("")), "record").alias("line")
-    )
-    edges = days.select("ingest_date", F.lit(0).alias("part"), F.lit(0).alias("seq"), F.lit("[").alias("line")).unionByName(
-        days.select("ingest_date", F.lit(2).alias("part"), F.lit(0).alias("seq"), F.lit("]").alias("line"))
-    )
-    out = body.unionByName(edges).withColumn("day", F.date_format("ingest_date", "yyyy-MM-dd"))
+    edges = days.select("ingest_date", F.explode(F.array(F.lit(0), F.lit(2))).alias("part"), F.lit(None).cast("string").alias("record"))
+    out = rows.select("ingest_date", F.lit(1).alias("part"), "record").unionByName(edges).withColumn("day", F.date_format("ingest_date", "yyyy-MM-dd"))
+    follows = F.lag("part").over(Window.partitionBy("day").orderBy("part", "record")) == 1
+    line = F.when(F.col("part") == 0, "[").when(F.col("part") == 2, "]").when(follows, F.concat(F.lit(","), "record")).otherwise(F.col("record"))
     staging = f"{root}/_export_staging"
-    (
-        out.repartition("day")
-        .sortWithinPartitions("day", "part", "seq")
-        .select("day", "line")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .text(staging)
-    )
+    out.select("day", line.alias("line")).write.mode("overwrite").partitionBy("day").text(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path

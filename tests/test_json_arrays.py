@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -35,3 +36,13 @@ def test_arrays_are_read_in_blocks(spark, tmp_path, block):
     got = Counter((r.path.split("/")[-2], json.dumps(json.loads(r.record), sort_keys=True)) for r in records.collect())
     assert got == Counter((name, json.dumps(r, sort_keys=True)) for name, text in GOOD.items() for r in json.loads(text))
     assert {r.path.split("/")[-2] for r in broken.collect()} == {f"bad{i}" for i in range(len(BAD))}
+
+
+def test_texts_are_stored_once(spark, tmp_path, monkeypatch):
+    made_up, file = random.Random(5), tmp_path / "in" / "data.json"
+    file.parent.mkdir()
+    file.write_text(json.dumps([{"a": f"{made_up.getrandbits(4000):x}"} for _ in range(2000)]))
+    monkeypatch.setattr("lakelayers.sinks.storage.work_dir", lambda _, name: str(tmp_path / name))
+    records, _ = read_arrays(spark, str(file.parent), "data.json")
+    assert records.count() == 2000
+    assert sum(f.stat().st_size for f in (tmp_path / "json-arrays").rglob("*.parquet")) < 1.2 * file.stat().st_size
