@@ -15,14 +15,15 @@ from lakelayers.operators.cleaning import candidates
 from lakelayers.schema import RECORD_FIELDS, VERSION_FIELDS
 
 
-def day_versions(lines: DataFrame) -> DataFrame:
-    """One row per (ingest_date, id): the cleaned version from that day's largest line_id."""
+def day_versions(lines: DataFrame, facts: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (ingest_date, id): the cleaned version from that day's largest line_id.
+
+    With `facts`, only these columns of it, computed from its fields before any are moved.
+    """
+    facts = facts or {f: F.col(f) for f in VERSION_FIELDS}
     cands = candidates(lines, ["line_id", "ingest_date"])
-    return (
-        cands.groupBy("ingest_date", "id")
-        .agg(F.max_by(F.struct(*VERSION_FIELDS), "line_id").alias("v"))
-        .select("ingest_date", "id", *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS])
-    )
+    cands = cands.select("ingest_date", "id", "line_id", F.struct(*[c.alias(f) for f, c in facts.items()]).alias("v"))
+    return cands.groupBy("ingest_date", "id").agg(F.max_by("v", "line_id").alias("v")).select("ingest_date", "id", *[F.col(f"v.{f}").alias(f) for f in facts])
 
 
 def numbered_days(lines: DataFrame) -> DataFrame:

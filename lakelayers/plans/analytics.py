@@ -11,6 +11,7 @@ from lakelayers.operators.cleaning import typed_records
 from lakelayers.operators.versions import day_versions, numbered_days
 from lakelayers.plans.snapshots import clean_day, day_lines
 from lakelayers.schema import BREWERY_TYPES, RECORD_FIELDS
+from lakelayers.sinks.storage import work_dir
 from lakelayers.sources.tables import silver_breweries, snapshot_lines
 
 
@@ -111,31 +112,37 @@ def closure_training_table(lines: DataFrame, horizon_days: int = 7) -> tuple[Dat
 
     Features per (id, day): days seen, days since first seen, version changes so
     far, phone/web/coordinates present, and the type. Returns the table and the
-    number of snapshot days.
+    number of snapshot days. The table is stored, as models read it many times;
+    names and places are left to the versions of the days that need them.
     """
     days = numbered_days(lines)
-    v = day_versions(lines).join(days, "ingest_date")
-    w = Window.partitionBy("id").orderBy("day_no")
     sig = F.xxhash64(*[F.col(c) for c in ("name", "phone", "website_url", "address_1", "city", "postal_code")])
+    facts = {
+        "sig": sig,
+        "has_phone": (F.coalesce(F.length("phone"), F.lit(0)) > 0).cast("double"),
+        "has_web": F.col("website_url").isNotNull().cast("double"),
+        "has_coords": F.col("latitude").isNotNull().cast("double"),
+        "brewery_type": F.col("brewery_type"),
+    }
+    v = day_versions(lines, facts).join(days, "ingest_date")
+    w = Window.partitionBy("id").orderBy("day_no")
     feats = v.withColumns(
         {
             "seen": F.row_number().over(w).cast("double"),
             "age": (F.col("day_no") - F.min("day_no").over(w)).cast("double"),
-            "changed": F.coalesce((sig != F.lag(sig).over(w)).cast("double"), F.lit(0.0)),
-            "has_phone": (F.coalesce(F.length("phone"), F.lit(0)) > 0).cast("double"),
-            "has_web": F.col("website_url").isNotNull().cast("double"),
-            "has_coords": F.col("latitude").isNotNull().cast("double"),
-            "is_closed": (F.col("brewery_type") == "closed"),
+            "changed": F.coalesce((F.col("sig") != F.lag("sig").over(w)).cast("double"), F.lit(0.0)),
+            "closed_on": F.min(F.when(F.col("brewery_type") == "closed", F.col("day_no"))).over(Window.partitionBy("id")),
         }
     ).withColumn("changes", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    closed_days = feats.where("is_closed").groupBy("id").agg(F.min("day_no").alias("closed_on"))
-    open_v = feats.where(~F.col("is_closed")).join(closed_days, "id", "left")
     label = (
         F.col("closed_on").isNotNull()
         & (F.col("closed_on") > F.col("day_no"))
         & (F.col("closed_on") <= F.col("day_no") + horizon_days)
     ).cast("double")
-    return open_v.withColumn("label", label), days.count()
+    table = feats.where("brewery_type <> 'closed'").drop("sig", "changed").withColumn("label", label)
+    path = work_dir(lines.sparkSession, "closures")
+    table.write.parquet(path)
+    return lines.sparkSession.read.schema(table.schema).parquet(path), days.count()
 
 
 def _closure_pipeline():
@@ -164,9 +171,11 @@ def closure_prediction(spark: SparkSession, base: str, horizon_days: int = 7) ->
     """
     from pyspark.ml.functions import vector_to_array
 
-    data, last = closure_training_table(snapshot_lines(spark, base), horizon_days)
+    lines = snapshot_lines(spark, base)
+    data, last = closure_training_table(lines, horizon_days)
     train = data.where(F.col("day_no") <= F.lit(last - horizon_days))
-    latest = data.where(F.col("day_no") == F.lit(last))
+    shown = {c: F.col(c) for c in ("name", "country", "state")}
+    latest = data.where(F.col("day_no") == F.lit(last)).join(day_versions(day_lines(lines, None), shown), ["ingest_date", "id"])
     fitted = _closure_pipeline().fit(train)
     p = vector_to_array("probability")[1]
     return fitted.transform(latest).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -224,3 +226,22 @@ def test_closure_prediction_scores_every_open_brewery(spark, data_dir):
     assert all(0.0 <= r.probability <= 1.0 and r.as_of == last for r in out)
     auc = analytics.closure_holdout_auc(spark, base)
     assert auc is None or 0.0 <= auc <= 1.0
+
+
+def test_closure_prediction_parses_the_history_once(spark, monkeypatch):
+    rows = [  # breweries made up for the test; every third one closes on day 6
+        (10 * day + i, dt.date(2026, 3, day), json.dumps({"id": f"b{i}", "name": f"Brewery {i}", "country": "X", "brewery_type": "closed" if i % 3 == 0 and day > 5 else "micro"}))
+        for day in range(1, 13)
+        for i in range(9)
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(record):
+        read.add(1)
+        return record
+
+    lines = spark.createDataFrame(rows, "line_id LONG, ingest_date DATE, record STRING")
+    lines = lines.withColumn("record", F.udf(seen, "string").asNondeterministic()("record"))
+    monkeypatch.setattr(analytics, "snapshot_lines", lambda *_: lines)
+    assert {(r.id, r.name) for r in analytics.closure_prediction(spark, "").collect()} == {(f"b{i}", f"Brewery {i}") for i in range(9) if i % 3}
+    assert len(rows) <= read.value <= 2 * len(rows)
