@@ -28,30 +28,30 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: float = 0.8
     runs over distinct gram sets, not ids, so a chain name held by many ids is
     compared once. It is exact: two sets with Jaccard >= t share a gram among the
     first |s| - ceil(t*|s|) + 1 grams of each, when grams are ordered the same
-    way everywhere (rarest first), so only those prefix grams are joined, and
-    similarity is computed exactly on the candidates. Matching sets are then
-    expanded to their ids; with several names per id the highest similarity wins.
+    way everywhere (rarest first), so only those prefix grams are joined. At the
+    first gram that two sets share, what follows in each limits what else they can
+    share; pairs that can still reach t are compared whole. Until then a short key
+    stands for each set. Matching sets are then expanded to their ids; with several
+    names per id the highest similarity wins.
     """
     block = list(block)
-    sets = items.where(F.size("grams") > 0).select(*block, "grams").distinct()
-    sets = sets.withColumn("sid", F.xxhash64(*block, F.col("grams")))
-    freq = sets.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-    ranked = sets.select("sid", *block, "grams", F.explode("grams").alias("g")).join(freq, "g")
-    w = Window.partitionBy("sid", *block, "grams").orderBy("df", "g")
-    ranked = ranked.withColumn("r", F.row_number().over(w))
-    size = F.size("grams")
-    prefix = size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)) + 1
-    pre = ranked.where(F.col("r") <= prefix).select("sid", *block, "grams", "g")
-    a = pre.select(*block, "g", F.col("sid").alias("sa"), F.col("grams").alias("ga"))
-    b = pre.select(*block, "g", F.col("sid").alias("sb"), F.col("grams").alias("gb"))
-    cand = a.join(b, [*block, "g"]).where(F.col("sa") <= F.col("sb")).drop("g").distinct()
+    key = F.unhex(F.md5(F.to_json(F.struct(*block, "grams"))))
+    ids = items.where(F.size("grams") > 0).dropna(subset=block).withColumn("sid", key)
+    sets = ids.select("sid", *block, "grams").dropDuplicates(["sid"])
+    grams = sets.select("sid", *block, F.size("grams").alias("n"), F.explode("grams").alias("g"))
+    freq = grams.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
+    ranked = grams.join(freq, "g").withColumn("r", F.row_number().over(Window.partitionBy("sid").orderBy("df", "g")))
+    pre = ranked.where(F.col("r") <= F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(1e-9)) + 1)
+    a, b = (pre.select(*block, "g", *[F.col(c).alias(c + side) for c in ("sid", "n", "r")]) for side in "ab")
+    most = 1 + F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb"))
+    needed = F.lit(threshold / (1 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9)
+    cand = a.join(b, [*block, "g"]).where((F.col("sida") < F.col("sidb")) & (most >= needed)).select("sida", "sidb")
+    for side in "ab":
+        cand = cand.join(sets.select(F.col("sid").alias("sid" + side), F.col("grams").alias("g" + side)), "sid" + side)
     sim = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
-    close = cand.select(*block, "ga", "gb", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold - 1e-12))
-    ids = items.where(F.size("grams") > 0).select("id", *block, "grams").distinct()
-    left = ids.select(F.col("id").alias("x"), *block, F.col("grams").alias("ga"))
-    right = ids.select(F.col("id").alias("y"), *block, F.col("grams").alias("gb"))
-    expanded = close.join(left, [*block, "ga"]).join(right, [*block, "gb"]).where(F.col("x") != F.col("y"))
-    pairs = expanded.select(
-        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"
-    )
+    close = cand.select("sida", "sidb", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold - 1e-12)).distinct()
+    close = close.unionByName(sets.select(F.col("sid").alias("sida"), F.col("sid").alias("sidb"), F.lit(1.0).alias("similarity")))
+    for side in "ab":
+        close = close.join(ids.select(F.col("id").alias("id" + side), F.col("sid").alias("sid" + side)).distinct(), "sid" + side)
+    pairs = close.where("ida <> idb").select(F.least("ida", "idb").alias("id_a"), F.greatest("ida", "idb").alias("id_b"), "similarity")
     return pairs.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))

@@ -245,3 +245,11 @@ def test_closure_prediction_parses_the_history_once(spark, monkeypatch):
     monkeypatch.setattr(analytics, "snapshot_lines", lambda *_: lines)
     assert {(r.id, r.name) for r in analytics.closure_prediction(spark, "").collect()} == {(f"b{i}", f"Brewery {i}") for i in range(9) if i % 3}
     assert len(rows) <= read.value <= 2 * len(rows)
+
+
+def test_names_are_ranked_by_a_short_key(spark):
+    items = spark.createDataFrame([("1", "X", ["abc", "bcd"]), ("2", "X", ["abc", "bcd"])], "id STRING, state STRING, grams ARRAY<STRING>")
+    pairs = text.similar_pairs(items, ["state"])
+    assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
+    ranked = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "row_number()" in line]
+    assert ranked and not any("grams" in line for line in ranked)
