@@ -32,48 +32,36 @@ def _words(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
 
-def _minima(keys: Column, width: int, seen: int = 1) -> Column:
-    """The smallest of every `width` neighbours, from those of 2, 4, 8, ... neighbours; the last ones see fewer."""
-    if seen >= width:
-        return keys
-    step = min(seen, width - seen)
-    wider = _let(keys, lambda k: F.zip_with(k, F.slice(k, step + 1, F.size(k)), lambda a, b: F.least(a, b)))
-    return _minima(wider, width, seen + step)
+def _spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """Spans of windows: first and last (words where windows begin), mark and run (hashes).
 
-
-def _spans(words: Column, min_words: int) -> Column:
-    """Array of spans of windows: first and last (words where windows begin), mark and run (hashes).
-
-    A window's fingerprint is the smallest of the short word runs in it, by the hash
-    of a run's first word, then by place. Neighbouring windows mostly share theirs.
+    `docs` has id, text_key and words (hashes). A window's fingerprint is the first of
+    the smallest words in it that begin a short run of words. Neighbouring windows
+    mostly share theirs. Each window is a row, which keeps the loops over its words
+    in generated code; only windows whose fingerprint differs from the last one's stay.
     """
     gram = max(1, min_words // 6)
     width = min_words - gram + 1
-
-    def key(word: Column, i: Column) -> Column:
-        return word.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long"))
-
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-
-    def begin(keys: Column, i: Column) -> Column:
-        """A smaller key takes over where it enters the window, a larger one when the last has left."""
-        old, new = F.get(keys, i - 1), F.get(keys, i)
-        return F.when(i == 0, 0).when(new < old, place(new) - width + 1).otherwise(place(old) + 1)
-
-    def span(words: Column, keys: Column, i: Column) -> Column:
-        first, last = begin(keys, i), F.when(i + 1 < F.size(keys), begin(keys, i + 1) - 1).otherwise(F.size(words) - min_words)
-        mark = F.xxhash64(F.slice(words, place(F.get(keys, i)) + 1, gram))
-        return _let(F.struct(first.alias("first"), last.alias("last")), lambda s: F.struct(
-            s["first"].alias("first"), s["last"].alias("last"), mark.alias("mark"),
-            F.xxhash64(F.slice(words, s["first"] + 1, s["last"] - s["first"] + min_words)).alias("run"),
-        ))
-
-    def of(words: Column) -> Column:
-        smallest = F.slice(_minima(F.transform(words, key), width), 1, F.size(words) - min_words + 1)
-        return _let(F.array_distinct(smallest), lambda keys: F.transform(keys, lambda _, i: span(words, keys, i)))
-
-    return _let(words, lambda w: F.when(F.size(w) >= min_words, of(w)))
+    words, first, place, after = F.col("words"), F.col("first"), F.col("place"), F.col("after")
+    begins = F.when(F.size(words) >= min_words, F.sequence(F.lit(0), F.size(words) - min_words))
+    spans = docs.select(*_DOC, "words", F.explode(begins).alias("first"))
+
+    # A smaller word takes over where it enters the window, a larger one when the last has left.
+    left, entered = F.get(words, first - 1), F.get(words, first + width - 1)
+    if width > 1:
+        changed = F.least(left, F.try_add(entered, F.lit(1))) <= F.array_min(F.slice(words, first + 1, width - 1))
+        spans = spans.where((first == 0) | changed)
+    seen = F.slice(words, first + 1, width)
+    spans = spans.select(*_DOC, "words", "first", (first + F.array_position(seen, F.array_min(seen)).cast("int") - 1).alias("place"))
+
+    # The next smaller word, if it enters before this one leaves: by halves, as the smallest of many is found at once.
+    spans = spans.withColumn("after", first + width)
+    for step in (1 << n for n in reversed(range(width.bit_length()))):
+        smaller = F.array_min(F.slice(words, after + 1, step)) < F.get(words, place)
+        spans = spans.withColumn("after", F.when(smaller, after).otherwise(after + step))
+    spans = spans.withColumn("last", F.least(place, after - width, F.size(words) - min_words))
+    run = F.slice(words, first + 1, F.col("last") - first + min_words)
+    return spans.select(*_DOC, "first", "last", F.xxhash64(F.slice(words, place + 1, gram)).alias("mark"), F.xxhash64(run).alias("run"))
 
 
 def _copies(places: DataFrame, firsts: DataFrame, keys: list[str], min_words: int) -> DataFrame:
@@ -98,7 +86,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     word. A word is in a run if any `min_words` words around it stand earlier,
     without overlap.
     """
-    spans = store(docs.select(*_DOC, F.inline(_spans(_words(F.col("text")), min_words))), "spans")
+    spans = store(_spans(docs.select(*_DOC, _words(F.col("text")).alias("words")), min_words), "spans")
     shared = store(spans.groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
     matched = store(spans.join(shared, "mark", "left_semi"), "matched-spans")
 
@@ -110,14 +98,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     alone = firsts.select("mark", "place.*").union(copies.where("near").select("mark", *_DOC, "first", "last"))
     edges = store(_by_doc(alone.join(mixed, "mark", "left_semi")), "differing-spans")
     texts = docs.select(F.struct(*_DOC).alias("doc"), "text").join(edges.hint("merge"), F.col("doc") == F.col("of"))
-
-    def windows(words: Column) -> Column:
-        def window(at: Column) -> Column:
-            return _let(F.slice(words, at + 1, min_words), lambda w: F.struct(at.alias("first"), at.alias("last"), F.xxhash64(w).alias("run"), F.hash(w).alias("check")))
-
-        return F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), window)))
-
-    single = store(texts.select("doc.*", F.inline(_let(_words(F.col("text")), windows))), "windows")
+    texts = texts.select("doc.*", _words(F.col("text")).alias("words"), "runs").select(*_DOC, "words", F.explode("runs").alias("span"))
+    single = texts.select(*_DOC, "words", F.explode(F.sequence("span.first", "span.last")).alias("first"))
+    window = F.slice("words", F.col("first") + 1, min_words)
+    single = single.select(*_DOC, "first", F.col("first").alias("last"), F.xxhash64(window).alias("run"), F.hash(window).alias("check"))
+    single = store(single, "windows")
     again = _copies(single, store(_firsts(single, ["run", "check"]).where("places > 1"), "first-windows"), ["run", "check"], min_words)
     later = copies.drop("mark", "run").union(again.drop("run", "check")).where("NOT near")
     later = later.select(*_DOC, "first", (F.col("last") + min_words - 1).alias("last"))

@@ -133,6 +133,26 @@ def check_runs(spark, rows, least):
         assert (got[i].removed_runs is None) == (not cut[i]) and (cut[i] or got[i].text == text)
 
 
+def test_windows_are_compared_in_compiled_code(spark, monkeypatch, capsys):
+    """Interpreted loops over all words take most of the time; Java never compiles methods over 8000 bytes."""
+    plans, store = {}, line_dedup.store
+
+    def explained(df, name):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            df.explain("codegen")
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        plans[name] = capsys.readouterr().out
+        return store(df, name)
+
+    monkeypatch.setattr(line_dedup, "store", explained)
+    line_dedup.drop_repeated_passages(table(spark, [(1, "a b")]))
+    for name in ("spans", "windows"):
+        assert re.search(r"\*\(\d+\) Generate explode", plans[name]), name
+        assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plans[name])) < 8000, name
+
+
 def test_a_passage_inside_a_line_is_cut(spark):
     passage = " ".join(f"word{n}" for n in range(51))
     rows = [(1, f"before {passage} after"), (2, f"other\nstart {passage} other end\nlast")]
