@@ -29,7 +29,9 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
+    # Spark splits at a plain blank much faster than by a pattern, which is left to the fewer other spaces.
+    parts = F.flatten(F.transform(F.split(text, r"[\t\n\x0b\f\r]+"), lambda line: F.split(line, " ")))
+    return F.transform(F.array_remove(parts, ""), lambda w: F.xxhash64(w))
 
 
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
